@@ -8,6 +8,7 @@ data with it.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -30,6 +31,7 @@ def build_session(master: str | None = None, app_name: str = "rowmill", **conf:
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
     }
     defaults.update(conf)
     for k, v in defaults.items():
@@ -38,14 +40,22 @@ def build_session(master: str | None = None, app_name: str = "rowmill", **conf:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, or an error when none is set."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder of the session.
+
+    Read from ``spark.checkpoint.dir`` or the context's checkpoint folder. A
+    single-machine ``local`` session without one gets a fresh folder of its
+    own; on a cluster a missing setting is an error, because a folder local
+    to one machine would be lost with it.
+    """
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
@@ -56,5 +66,6 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Give ``SparkContext`` the configured checkpoint folder so ``DataFrame.checkpoint`` works."""
+    root = checkpoint_root(spark)
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+        spark.sparkContext.setCheckpointDir(root)
