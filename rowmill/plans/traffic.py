@@ -352,6 +352,10 @@ SELECT phone, min(collected_at) AS first_seen, max(collected_at) AS last_seen, c
 FROM ok GROUP BY phone
 """
 
+DISTINCT_LINES_SQL = """
+SELECT DISTINCT file_name, "offset", collected_at, line FROM traffic_log
+"""
+
 LINE_COPIES_SQL = """
 SELECT file_name, "offset", any_value(collected_at) AS collected_at, any_value(line) AS line, count(*) AS copies
 FROM traffic_log GROUP BY file_name, "offset"
