@@ -44,6 +44,52 @@ def fields(line: Column | str, sep: str) -> Column:
     )
 
 
+def field_count(line: Column | str, sep: str) -> Column:
+    """Number of pieces of ``fields(line, sep)``, without building the array.
+
+    After trailing separators are trimmed, every remaining separator starts a
+    new piece; an empty line has one piece, a line of only separators none.
+    """
+    line = _col(line)
+    trimmed = F.rtrim(line, F.lit(sep))
+    seps = F.length(trimmed) - F.length(F.replace(trimmed, F.lit(sep), F.lit("")))
+    return (
+        F.when(line == F.lit(""), F.lit(1))
+        .when(trimmed == F.lit(""), F.lit(0))
+        .otherwise(seps + F.lit(1))
+        .cast("int")
+    )
+
+
+def field_at(line: Column | str, sep: str, index: int) -> Column:
+    """Piece ``index`` of ``fields(line, sep)`` (1-based; negative counts from the
+    end), or NULL when the line has fewer pieces.
+
+    Cuts the UTF-8 bytes with ``substring_index`` instead of splitting the
+    whole line into an array, so picking a few fields of a long line copies
+    only those fields.
+    """
+    if index == 0:
+        raise ValueError("index is 1-based")
+    line = _col(line)
+    trimmed = F.rtrim(line, F.lit(sep))
+    if index > 0:
+        piece = F.substring_index(F.substring_index(trimmed, sep, index), sep, -1)
+    else:
+        piece = F.substring_index(F.substring_index(trimmed, sep, index), sep, 1)
+    return F.when(field_count(line, sep) >= abs(index), piece)
+
+
+def with_fields(df, line_col: str, sep: str, name: str = "_f"):
+    """Add column ``name`` holding ``fields(line_col, sep)``, computed once per row.
+
+    The array comes out of a one-element generator. Filters on values taken
+    from it cannot be pushed below a generator, so the optimizer never copies
+    the split into a filter; every parser splits each line exactly once.
+    """
+    return df.select("*", F.explode(F.array(fields(F.col(line_col), sep))).alias(name))
+
+
 def is_strict_integer(s: Column | str, bits: int = 64) -> Column:
     """True when ``s`` is an ASCII integer with optional sign that fits in ``bits``."""
     s = _col(s)

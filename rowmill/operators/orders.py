@@ -12,16 +12,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowmill.functions.text import fields, strict_int
+from rowmill.functions.text import strict_int, with_fields
 
 TAB = "\t"
 
 
 def classify_orders(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``id, pid, amount`` and ``valid``: 3+ tab fields with a strict 32-bit amount."""
-    with_f = lines.withColumn("_f", fields(F.col(line_col), TAB))
+    split = with_fields(lines, line_col, TAB)
     amount = strict_int(F.try_element_at("_f", F.lit(3)))
-    return with_f.select(
+    return split.select(
         *lines.columns,
         F.try_element_at("_f", F.lit(1)).alias("id"),
         F.try_element_at("_f", F.lit(2)).alias("pid"),
@@ -41,14 +41,9 @@ def order_rejects(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 def parse_products(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Product lines with 2+ tab fields: ``pid`` and ``pname`` unchanged; other lines skipped."""
-    with_f = lines.withColumn("_f", fields(F.col(line_col), TAB))
-    return (
-        with_f.where(F.size("_f") >= 2)
-        .select(
-            *lines.columns,
-            F.element_at("_f", 1).alias("pid"),
-            F.element_at("_f", 2).alias("pname"),
-        )
+    split = with_fields(lines, line_col, TAB)
+    return split.where(F.size("_f") >= 2).select(
+        *lines.columns, F.element_at("_f", 1).alias("pid"), F.element_at("_f", 2).alias("pname")
     )
 
 

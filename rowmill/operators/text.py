@@ -1,30 +1,15 @@
-"""Text lines: tokens, word counts, field counts, cleaning and keyword routing."""
+"""Text lines: tokens, word counts, cleaning by field count and keyword routing."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowmill.functions.text import fields
-
-SPACE = " "
+from rowmill.functions.text import field_count, fields
 
+__all__ = ["field_count", "filter_min_fields", "line_tokens", "route_by_keyword", "tokenize", "word_count"]
 
-def field_count(line: Column | str, sep: str = SPACE) -> Column:
-    """Number of pieces of ``fields(line, sep)``, without building the array.
-
-    After trailing separators are trimmed, every remaining separator starts a
-    new piece; an empty line has one piece, a line of only separators none.
-    """
-    line = F.col(line) if isinstance(line, str) else line
-    trimmed = F.rtrim(line, F.lit(sep))
-    seps = F.length(trimmed) - F.length(F.replace(trimmed, F.lit(sep), F.lit("")))
-    return (
-        F.when(line == F.lit(""), F.lit(1))
-        .when(trimmed == F.lit(""), F.lit(0))
-        .otherwise(seps + F.lit(1))
-        .cast("int")
-    )
+SPACE = " "
 
 
 def tokenize(lines: DataFrame, sep: str = SPACE, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:

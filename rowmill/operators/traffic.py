@@ -11,11 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowmill.functions.text import DEFAULT_PREFIXES, fields, prefix_bucket, strict_long
+from rowmill.functions.text import DEFAULT_PREFIXES, prefix_bucket, strict_long, with_fields
 
 TAB = "\t"
 
 
+def _piece(i: int):
+    return F.try_element_at("_f", F.lit(i))
+
+
 def classify_traffic(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add the parsed fields of every traffic line and ``reason``, NULL when valid.
 
@@ -23,29 +27,25 @@ def classify_traffic(lines: DataFrame, line_col: str = "line") -> DataFrame:
     for byte), ``up``, ``down``, ``total``, ``status`` (last piece), ``host``
     (4th piece when there are at least 7), ``ip`` (3rd piece when there are at
     least 6) and ``reason``: ``'fields'`` for fewer than 3 pieces, ``'number'``
-    when a counter is not a strict 64-bit integer.
+    when a counter is not a strict 64-bit integer. Each line is split once;
+    Catalyst drops the columns a query does not use.
     """
-    with_f = lines.withColumn("_f", fields(F.col(line_col), TAB))
+    split = with_fields(lines, line_col, TAB)
     n = F.size("_f")
-    up = strict_long(F.try_element_at("_f", F.lit(-3)))
-    down = strict_long(F.try_element_at("_f", F.lit(-2)))
-    parsed = with_f.select(
+    parsed = split.select(
         *lines.columns,
         n.alias("pieces"),
-        F.try_element_at("_f", F.lit(2)).alias("phone"),
-        up.alias("up"),
-        down.alias("down"),
-        F.try_element_at("_f", F.lit(-1)).alias("status"),
-        F.when(n >= 7, F.try_element_at("_f", F.lit(4))).otherwise(F.lit("")).alias("host"),
-        F.when(n >= 6, F.try_element_at("_f", F.lit(3))).alias("ip"),
-    )
-    reason = (
-        F.when(F.col("pieces") < 3, F.lit("fields"))
-        .when(F.col("up").isNull() | F.col("down").isNull(), F.lit("number"))
+        _piece(2).alias("phone"),
+        strict_long(_piece(-3)).alias("up"),
+        strict_long(_piece(-2)).alias("down"),
+        _piece(-1).alias("status"),
+        F.when(n >= 7, _piece(4)).otherwise(F.lit("")).alias("host"),
+        F.when(n >= 6, _piece(3)).alias("ip"),
     )
-    return parsed.withColumn("reason", reason).withColumn(
-        "total", F.when(F.col("reason").isNull(), F.col("up") + F.col("down"))
+    reason = F.when(F.col("pieces") < 3, F.lit("fields")).when(
+        F.col("up").isNull() | F.col("down").isNull(), F.lit("number")
     )
+    return parsed.withColumn("total", F.col("up") + F.col("down")).withColumn("reason", reason)
 
 
 def parse_traffic(lines: DataFrame, line_col: str = "line") -> DataFrame:

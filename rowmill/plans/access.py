@@ -41,7 +41,7 @@ def cleaned_lines(spark: SparkSession, table_dir: str, min_fields: int = MIN_FIE
 
 def log_clean_rejects(spark: SparkSession, table_dir: str, min_fields: int = MIN_FIELDS) -> DataFrame:
     """Distinct lines with fewer than ``min_fields`` fields, with their field count."""
-    counted = access_log(spark, table_dir).select(*KEY, "line", field_count("line").alias("pieces"))
+    counted = access_log(spark, table_dir).select(*KEY, "line", field_count("line", " ").alias("pieces"))
     return distinct_lines(counted.where(F.col("pieces") < min_fields), KEY)
 
 
@@ -67,7 +67,7 @@ def access_route_counts(spark: SparkSession, table_dir: str, keyword: str = KEYW
 
 def access_field_profile(spark: SparkSession, table_dir: str) -> DataFrame:
     """Distinct lines per number of space-separated fields."""
-    counted = distinct_lines(access_log(spark, table_dir).select(*KEY, field_count("line").alias("pieces")), KEY)
+    counted = distinct_lines(access_log(spark, table_dir).select(*KEY, field_count("line", " ").alias("pieces")), KEY)
     return counted.groupBy("pieces").agg(F.count(F.lit(1)).alias("lines"))
 
 

@@ -69,7 +69,7 @@ def corpus_summary(spark: SparkSession, table_dir: str) -> DataFrame:
     per_file = lines.groupBy("file_path").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("line") == "").alias("empty_lines"),
-        F.sum(field_count("line").cast("bigint")).alias("tokens"),
+        F.sum(field_count("line", " ").cast("bigint")).alias("tokens"),
     )
     distinct_words = word_count(lines).select(F.count(F.lit(1))).scalar()
     return per_file.agg(

@@ -263,11 +263,7 @@ def log_clean_then_route_job(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def run_traffic_dedup(traffic_lines: DataFrame, out: str) -> None:
     """Write the clean line table: one row per (file_name, offset) with its copies."""
-    clean = traffic_lines.groupBy(*KEY).agg(
-        F.any_value("collected_at").alias("collected_at"),
-        F.any_value("line").alias("line"),
-        F.count(F.lit(1)).alias("copies"),
-    )
+    clean = traffic_lines.groupBy(*KEY, "collected_at", "line").agg(F.count(F.lit(1)).alias("copies"))
     write_table(clean, out)
 
 

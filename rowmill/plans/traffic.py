@@ -177,10 +177,8 @@ def phone_activity_span(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def traffic_dedup(spark: SparkSession, table_dir: str) -> DataFrame:
     """One row per (file_name, offset) with its time, line and number of copies."""
-    return traffic_log(spark, table_dir).groupBy(*KEY).agg(
-        F.any_value("collected_at").alias("collected_at"),
-        F.any_value("line").alias("line"),
-        F.count(F.lit(1)).alias("copies"),
+    return traffic_log(spark, table_dir).groupBy(*KEY, "collected_at", "line").agg(
+        F.count(F.lit(1)).alias("copies")
     )
 
 

@@ -21,7 +21,14 @@ def read_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
 def distinct_lines(df: DataFrame, key: Sequence[str] = ("file_name", "offset")) -> DataFrame:
     """One row per line: repeated deliveries of the same (file, offset) collapse to one.
 
-    The key is unique per line and never skewed, so the hash shuffle on it is
-    even; map-side partial aggregation already drops copies within a task.
+    ``df`` must carry the key. Copies of a line agree in every column, and so
+    do all columns computed from them, so removing duplicate rows over all
+    columns removes exactly the copies. That runs as a hash aggregate with
+    only grouping keys (no per-row buffers), drops copies inside each task
+    before the shuffle, and the shuffle is even because no line has more
+    than a handful of copies.
     """
-    return df.dropDuplicates(list(key))
+    missing = [k for k in key if k not in df.columns]
+    if missing:
+        raise ValueError(f"line key columns {missing} are not in {df.columns}")
+    return df.distinct()
