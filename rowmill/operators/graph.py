@@ -9,46 +9,55 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowmill.session import ensure_checkpoint_dir
+from rowmill.session import materialize
 
 
 def connected_components(edges: DataFrame, node: str = "phone", via: str = "ip", max_rounds: int = 200) -> DataFrame:
     """``node, grp``: each node with the least node (byte order) of its component.
 
-    Min-label propagation over the node-attribute graph, with pointer jumping
-    (a node adopts its label's label) so that long chains converge in few
-    rounds. Every round is a few shuffles over the distinct edges, never a
-    pairing of nodes; labels are checkpointed each round to cut the lineage.
-    Each round's stop test is one count of changed labels.
+    Every node first gets a numeric id that increases with the node's byte
+    order (a parallel range sort, then ids that grow across the sorted
+    tasks), so the least id of a component is its least node and the
+    per-round minima are hash aggregates on 8-byte values.
+
+    Then min-label propagation runs over the node-attribute graph, with
+    pointer jumping (a node adopts the stored label of its new label), so
+    long chains converge in few rounds. A round is a few shuffles over the
+    distinct edges and the labels (one row per node). No pairs of nodes are
+    ever formed, and minima are combined inside each task before they move.
+    Ids, edges and each round's labels are written as tables in the shared
+    checkpoint folder, which cuts the lineage. The stop test is one count of
+    the labels that changed.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    e = edges.select(F.col(node).alias("n"), F.col(via).alias("v")).distinct().checkpoint(eager=True)
-
-    def spread(labels: DataFrame) -> DataFrame:
-        per_via = e.join(labels, "n").groupBy("v").agg(F.min("label").alias("label"))
-        hop = e.join(per_via, "v").groupBy("n").agg(F.min("label").alias("label"))
-        jump = hop.alias("a").join(hop.alias("b"), F.col("a.label") == F.col("b.n"), "left")
-        return jump.select(
-            F.col("a.n").alias("n"),
-            F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"),
-        )
-
-    labels = e.select("n").distinct().withColumn("label", F.col("n")).checkpoint(eager=True)
+    pairs = materialize(edges.select(F.col(node).alias("n"), F.col(via).alias("v")).distinct(), "pairs")
+    nodes = materialize(pairs.select("n").distinct().orderBy("n").withColumn("id", F.monotonically_increasing_id()), "nodes")
+    e = materialize(pairs.join(nodes, "n").select("id", "v"), "edges")
+    labels = nodes.select("id", F.col("id").alias("label"))
     for _ in range(max_rounds):
-        new = spread(labels).checkpoint(eager=True)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "n").where(
-            F.col("label") != F.col("old")
-        ).count()
-        labels = new
+        per_via = e.join(labels, "id").groupBy("v").agg(F.min("label").alias("m"))
+        hop = e.join(per_via, "v").groupBy("id").agg(F.min("m").alias("label"))
+        stored = labels.select(F.col("id").alias("j"), F.col("label").alias("jl"))
+        new = materialize(
+            hop.join(labels.withColumnRenamed("label", "old"), "id")
+            .join(stored, F.col("label") == F.col("j"), "left")
+            .select("id", F.least("label", "old", F.coalesce("jl", "label")).alias("label"), "old"),
+            "labels",
+        )
+        changed = new.where(F.col("label") != F.col("old")).count()
+        labels = new.drop("old")
         if changed == 0:
             break
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.select(F.col("n").alias(node), F.col("label").alias("grp"))
+    names = nodes.select(F.col("id").alias("label"), F.col("n").alias("grp"))
+    return labels.join(nodes, "id").join(names, "label").select(F.col("n").alias(node), "grp")
 
 
 def component_sizes(components: DataFrame, node: str = "phone") -> DataFrame:
-    """Add ``size``: the number of nodes in each node's component."""
+    """Add ``size``: the number of nodes in each node's component.
+
+    Sizes are counted per group with partial counts, then joined back; a
+    component holding most nodes is split across tasks by adaptive skew
+    handling rather than counted in one window partition."""
     sizes = components.groupBy("grp").agg(F.count(F.lit(1)).alias("size"))
     return components.join(sizes, "grp").select(node, "grp", "size")

@@ -118,8 +118,12 @@ def order_misses(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def unused_products(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Current products that no valid order refers to."""
-    ordered = parse_orders(order_log(spark, table_dir)).select("pid")
+    """Current products that no valid order refers to.
+
+    Ordered pids are made distinct first (combined in each task), so a
+    product holding a large share of orders is one row per task before the
+    anti join."""
+    ordered = parse_orders(order_log(spark, table_dir)).select("pid").distinct()
     return products(spark, table_dir).join(ordered, "pid", "left_anti")
 
 

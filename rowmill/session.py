@@ -69,3 +69,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     root = checkpoint_root(spark)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
+
+
+def materialize(df, label: str):
+    """Write ``df`` as a Parquet table in a fresh folder under the checkpoint root
+    and return the table read back: the lineage is cut, and a lost executor
+    loses nothing, because the data is on shared storage."""
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
