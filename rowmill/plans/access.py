@@ -65,6 +65,15 @@ def access_route_counts(spark: SparkSession, table_dir: str, keyword: str = KEYW
     )
 
 
+def access_daily_route_counts(spark: SparkSession, table_dir: str, keyword: str = KEYWORD) -> DataFrame:
+    """Distinct lines and UTF-8 bytes per file date (``web/YYYY-MM-DD/...``) and route."""
+    routed = route_by_keyword(distinct_access(spark, table_dir), keyword)
+    day = F.to_date(F.split_part(F.col("file_name"), F.lit("/"), F.lit(2)), "yyyy-MM-dd")
+    return routed.groupBy(day.alias("day"), "route").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(F.octet_length("line")).cast("bigint").alias("bytes")
+    )
+
+
 def access_field_profile(spark: SparkSession, table_dir: str) -> DataFrame:
     """Distinct lines per number of space-separated fields."""
     counted = distinct_lines(access_log(spark, table_dir).select(*KEY, field_count("line", " ").alias("pieces")), KEY)
@@ -98,3 +107,8 @@ FROM c GROUP BY route
 """
 
 FIELD_PROFILE_SQL = ACCESS_LINES_SQL + "SELECT pieces, count(*) AS lines FROM c GROUP BY pieces"
+
+DAILY_ROUTE_COUNTS_SQL = ACCESS_LINES_SQL + """
+SELECT CAST(split_part(file_name, '/', 2) AS DATE) AS day, route, count(*) AS lines, sum(strlen(line))::BIGINT AS bytes
+FROM c GROUP BY 1, 2
+"""

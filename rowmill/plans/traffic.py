@@ -19,6 +19,7 @@ from rowmill.operators.ordering import top_k, traffic_order, with_global_positio
 from rowmill.operators.sketches import approx_distinct, approx_quantiles, keyed_sample
 from rowmill.operators.traffic import (
     classify_traffic,
+    file_day,
     file_hour_start,
     flow_totals,
     parse_traffic,
@@ -209,6 +210,28 @@ def late_traffic_report(spark: SparkSession, table_dir: str) -> DataFrame:
     )
 
 
+def traffic_reject_summary(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Distinct bad lines per reason and number of tab fields, with how many files they come from.
+
+    Counted per (reason, pieces, file) first, so the file count is a plain count."""
+    rejects = distinct_lines(
+        classify_traffic(traffic_log(spark, table_dir))
+        .where(F.col("reason").isNotNull())
+        .select(*KEY, "reason", "pieces"),
+        KEY,
+    )
+    per_file = rejects.groupBy("reason", "pieces", "file_name").agg(F.count(F.lit(1)).alias("n"))
+    return per_file.groupBy("reason", "pieces").agg(
+        F.sum("n").alias("lines"), F.count(F.lit(1)).alias("files")
+    )
+
+
+def phone_daily_totals(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per phone and file date (``traffic/YYYY/MM/DD/...``): records and traffic."""
+    lines = valid_lines(spark, table_dir, "phone", "up", "down").withColumn("day", file_day("file_name"))
+    return flow_totals(lines, ("phone", "day"), records=True)
+
+
 # --- approximate and sampled ------------------------------------------------
 
 
@@ -377,6 +400,18 @@ SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE collected_at < hs) A
 FROM h GROUP BY file_name
 """
 
+REJECT_SUMMARY_SQL = TRAFFIC_LINES_SQL + """
+SELECT CASE WHEN pieces < 3 THEN 'fields' ELSE 'number' END AS reason, pieces, count(*) AS lines,
+  count(DISTINCT file_name) AS files
+FROM parsed WHERE up IS NULL OR down IS NULL GROUP BY 1, 2
+"""
+
+DAILY_TOTALS_SQL = TRAFFIC_LINES_SQL + """
+SELECT phone, CAST(replace(substr(file_name, 9, 10), '/', '-') AS DATE) AS day, count(*) AS records,
+  sum(up)::BIGINT AS up, sum(down)::BIGINT AS down, sum(total)::BIGINT AS total
+FROM ok GROUP BY 1, 2
+"""
+
 # Exact values; the approximate query must be within its stated error of these.
 EXACT_PHONES_BY_BUCKET_SQL = TRAFFIC_LINES_SQL + f"""
 SELECT {_BUCKET} AS bucket, count(*) AS records, count(DISTINCT phone) AS phones FROM ok GROUP BY 1

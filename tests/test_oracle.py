@@ -27,6 +27,8 @@ CASES = [
     (traffic.traffic_dedup, traffic.LINE_COPIES_SQL),
     (traffic.traffic_duplicate_report, traffic.DUPLICATE_REPORT_SQL),
     (traffic.late_traffic_report, traffic.LATE_REPORT_SQL),
+    (traffic.traffic_reject_summary, traffic.REJECT_SUMMARY_SQL),
+    (traffic.phone_daily_totals, traffic.DAILY_TOTALS_SQL),
     (orders.order_parse, orders.ORDER_PARSE_SQL),
     (orders.order_quarantine, orders.ORDER_QUARANTINE_SQL),
     (orders.product_current, orders.PRODUCT_CURRENT_SQL),
@@ -51,6 +53,7 @@ CASES = [
     (access.log_clean_then_route, access.CLEAN_THEN_ROUTE_SQL),
     (access.access_route_counts, access.ROUTE_COUNTS_SQL),
     (access.access_field_profile, access.FIELD_PROFILE_SQL),
+    (access.access_daily_route_counts, access.DAILY_ROUTE_COUNTS_SQL),
 ]
 
 
