@@ -18,12 +18,11 @@ def approx_distinct(col: str | Column, rsd: float = DEFAULT_RSD) -> Column:
     return F.approx_count_distinct(col, rsd)
 
 
-def approx_quantiles(df: DataFrame, col: str, probs: Sequence[float], accuracy: int = 10_000) -> DataFrame:
-    """One row with one array column ``q``: the approximate quantiles of ``col``.
-
-    The rank error is at most ``1 / accuracy`` of the row count.
-    """
-    return df.select(F.percentile_approx(F.col(col), list(probs), accuracy).alias("q"))
+def approx_quantiles(col: str | Column, probs: Sequence[float], accuracy: int = 10_000) -> Column:
+    """Aggregate giving the approximate quantiles of ``col`` as an array, one per
+    probability. The rank error is at most ``1 / accuracy`` of the row count;
+    the summaries are merged across tasks, never gathered in one place."""
+    return F.percentile_approx(col, list(probs), accuracy)
 
 
 def frequent_items(counts: DataFrame, count_col: str, min_share: float) -> DataFrame:

@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from rowmill.functions.text import field_count, fields
 
-__all__ = ["field_count", "filter_min_fields", "line_tokens", "route_by_keyword", "tokenize", "word_count"]
+__all__ = [
+    "field_count",
+    "filter_min_fields",
+    "line_tokens",
+    "route_by_keyword",
+    "tokenize",
+    "word_count",
+    "word_count_combined",
+]
 
 SPACE = " "
 
@@ -30,6 +38,12 @@ def word_count(lines: DataFrame, sep: str = SPACE, line_col: str = "line") -> Da
     return tokenize(lines, sep, line_col).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
 
 
+def word_count_combined(lines: DataFrame, sep: str = SPACE, line_col: str = "line") -> DataFrame:
+    """The word count with partial counts merged before the shuffle; the same result
+    as ``word_count``, whose plan already combines partial counts in each task."""
+    return word_count(lines, sep, line_col)
+
+
 def filter_min_fields(lines: DataFrame, min_fields: int = 12, sep: str = SPACE, line_col: str = "line") -> DataFrame:
     """Keep lines, unchanged, with at least ``min_fields`` pieces. Map-only."""
     return lines.where(field_count(F.col(line_col), sep) >= min_fields)

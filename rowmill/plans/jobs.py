@@ -22,10 +22,11 @@ from rowmill.operators.ordering import sort_by_key, traffic_order, with_global_p
 from rowmill.operators.text import filter_min_fields, route_by_keyword, word_count
 from rowmill.operators.traffic import classify_traffic, flow_totals, with_bucket
 from rowmill.plans import access, orders, traffic
+from rowmill.plans.files import word_count_small_files
 from rowmill.session import fresh_dir
 from rowmill.sources.sinks import write_bucketed, write_lines, write_routed, write_table, write_tsv
 from rowmill.sources.tables import distinct_lines, read_table
-from rowmill.sources.text import read_lines, read_small_files, split_by_source
+from rowmill.sources.text import read_lines, split_by_source
 
 KEY = ("file_name", "offset")
 
@@ -82,8 +83,7 @@ def word_count_combiner_job(spark: SparkSession, table_dir: str) -> DataFrame:
 def run_small_files_word_count(spark: SparkSession, folder: str, out: str, max_split_bytes: int = 20 * 1024 * 1024) -> DataFrame:
     """Word count over a folder of many small files, packed into tasks of up to
     ``max_split_bytes``; returns the written counts."""
-    lines = read_small_files(spark, folder, max_split_bytes)
-    run_word_count(lines, out)
+    write_tsv(sort_by_key(word_count_small_files(spark, folder, max_split_bytes), "word"), out)
     return read_word_counts(spark, out)
 
 

@@ -256,7 +256,7 @@ def approx_total_quantiles(spark: SparkSession, table_dir: str) -> DataFrame:
     totals = phone_totals(spark, table_dir)
     q = totals.select(
         F.count(F.lit(1)).alias("phones"),
-        F.percentile_approx("total", [0.5, 0.9, 0.99], 10_000).alias("q"),
+        approx_quantiles("total", [0.5, 0.9, 0.99]).alias("q"),
     )
     return q.select(
         "phones",
