@@ -46,19 +46,26 @@ def write_bucketed(
     bucket_col: str = "bucket",
     n: int = 5,
     cols: Sequence[str] | None = None,
+    single_file: bool = False,
     mode: str = "errorifexists",
 ) -> None:
-    """One output folder ``bucket=<i>`` per bucket, each a single file sorted by ``key``.
-
-    ``repartitionById`` sends bucket ``i`` to task ``i`` (a hash repartition
-    could put two buckets in one task), and the sort leads with the bucket so
-    the writer never re-sorts. A bucket with no rows writes no folder.
+    """One output folder ``bucket=<i>`` per bucket, each sorted by ``key``.
+
+    By default the rows are range-sorted by (bucket, key) over all tasks and
+    written with one folder per bucket: each folder holds part files that,
+    read in name order, are in key order, and every task writes in parallel.
+    With ``single_file`` each bucket is one file: ``repartitionById`` sends
+    bucket ``i`` to task ``i`` (a hash repartition could put two buckets in one
+    task), at the cost of ``n`` writing tasks. A bucket with no rows writes no
+    folder.
     """
     cols = [c for c in (cols or df.columns) if c != bucket_col]
+    if single_file:
+        ordered = df.repartitionById(n, F.col(bucket_col)).sortWithinPartitions(bucket_col, key)
+    else:
+        ordered = df.orderBy(bucket_col, key)
     (
-        df.repartitionById(n, F.col(bucket_col))
-        .sortWithinPartitions(bucket_col, key)
-        .select(F.col(bucket_col), tsv_value(cols))
+        ordered.select(F.col(bucket_col), tsv_value(cols))
         .write.mode(mode)
         .partitionBy(bucket_col)
         .text(path)

@@ -85,7 +85,7 @@ def test_bucketed_output_one_sorted_file_per_bucket(spark):
     df = spark.createDataFrame([(p, 1, 2, 3) for p in phones], "phone string, up long, down long, total long")
     from rowmill.operators.traffic import with_bucket
 
-    write_bucketed(with_bucket(df), out, n=5, cols=["phone", "up", "down", "total"])
+    write_bucketed(with_bucket(df), out, n=5, cols=["phone", "up", "down", "total"], single_file=True)
     dirs = sorted(os.path.basename(d) for d in glob.glob(os.path.join(out, "bucket=*")))
     assert dirs == ["bucket=0", "bucket=3", "bucket=4"]
     for d in dirs:
@@ -96,6 +96,25 @@ def test_bucketed_output_one_sorted_file_per_bucket(spark):
     assert [ln.split("\t")[0] for ln in _read_parts(os.path.join(out, "bucket=4"))] == ["13", "15000000000"]
 
 
+def test_bucketed_output_in_parallel_keeps_order(spark):
+    out = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "bp")
+    from pyspark.sql import functions as F
+
+    from rowmill.operators.traffic import with_bucket
+
+    df = spark.range(0, 4000, numPartitions=6).select(
+        F.concat(F.lit("13"), (F.col("id") % 5 + 5).cast("string"), F.lpad((F.col("id") * 7919 % 4000).cast("string"), 8, "0")).alias("phone"),
+        F.lit(1).alias("up"), F.lit(2).alias("down"), F.lit(3).alias("total"),
+    )
+    write_bucketed(with_bucket(df), out, cols=["phone", "up", "down", "total"])
+    seen = 0
+    for d in sorted(glob.glob(os.path.join(out, "bucket=*"))):
+        keys = [ln.split("\t")[0] for ln in _read_parts(d)]
+        assert keys == sorted(keys)
+        seen += len(keys)
+    assert seen == 4000
+
+
 def test_routed_output_sorted_with_duplicates(spark):
     out = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "r")
     lines = ["z.example.org", "b.example.com", "a.example.org/x", "b.example.com", "EXAMPLE.ORG", "例.example.net"]
