@@ -25,14 +25,30 @@ def _trigger(writer, once: bool):
     return writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
 
 
-def _valid_traffic(lines: DataFrame) -> DataFrame:
-    return classify_traffic(lines.dropDuplicates(KEY))
+def distinct_stream_lines(lines: DataFrame, horizon: str | None = None) -> DataFrame:
+    """Drop repeated deliveries of a line, in any batch, with the state store.
 
+    Without ``horizon`` every (file_name, offset) seen is kept in state, so a
+    copy arriving at any later time is still recognised and results are
+    exact; state grows with the distinct lines. With ``horizon`` (for example
+    ``"3 days"``) state is bounded by a watermark on ``collected_at``: copies
+    arriving within the horizon are dropped, and lines older than the
+    watermark are dropped as late."""
+    if horizon is None:
+        return lines.dropDuplicates(KEY)
+    return lines.withWatermark("collected_at", horizon).dropDuplicatesWithinWatermark(KEY)
 
-def start_traffic_totals(lines: DataFrame, checkpoint: str, out: str, once: bool = True) -> StreamingQuery:
+
+def _valid_traffic(lines: DataFrame, horizon: str | None = None) -> DataFrame:
+    return classify_traffic(distinct_stream_lines(lines, horizon))
+
+
+def start_traffic_totals(
+    lines: DataFrame, checkpoint: str, out: str, once: bool = True, horizon: str | None = None
+) -> StreamingQuery:
     """Running per-phone totals. A line delivered again in any batch counts once."""
     use_rocksdb_state(lines.sparkSession)
-    valid = _valid_traffic(lines).where(F.col("reason").isNull())
+    valid = _valid_traffic(lines, horizon).where(F.col("reason").isNull())
     totals = flow_totals(valid.select("phone", "up", "down"))
     writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
         changelog_writer(out)
@@ -40,18 +56,22 @@ def start_traffic_totals(lines: DataFrame, checkpoint: str, out: str, once: bool
     return _trigger(writer, once).start()
 
 
-def start_traffic_quarantine(lines: DataFrame, checkpoint: str, out: str, once: bool = True) -> StreamingQuery:
+def start_traffic_quarantine(
+    lines: DataFrame, checkpoint: str, out: str, once: bool = True, horizon: str | None = None
+) -> StreamingQuery:
     """Append every distinct line that fails the traffic parse to a quarantine table."""
     use_rocksdb_state(lines.sparkSession)
-    bad = _valid_traffic(lines).where(F.col("reason").isNotNull()).select(*KEY, "line", "reason")
+    bad = _valid_traffic(lines, horizon).where(F.col("reason").isNotNull()).select(*KEY, "line", "reason")
     writer = bad.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", out)
     return _trigger(writer, once).start()
 
 
-def start_traffic_hourly(lines: DataFrame, checkpoint: str, out: str, once: bool = True) -> StreamingQuery:
+def start_traffic_hourly(
+    lines: DataFrame, checkpoint: str, out: str, once: bool = True, horizon: str | None = None
+) -> StreamingQuery:
     """Per-phone hourly totals; a late line updates its hour whenever it arrives."""
     use_rocksdb_state(lines.sparkSession)
-    valid = with_hour(_valid_traffic(lines).where(F.col("reason").isNull()))
+    valid = with_hour(_valid_traffic(lines, horizon).where(F.col("reason").isNull()))
     hourly = flow_totals(valid.select("phone", "hour", "up", "down"), ("phone", "hour"), records=True)
     writer = hourly.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
         changelog_writer(out)
@@ -85,10 +105,12 @@ def start_traffic_watermarked(
     return _trigger(writer, once).start()
 
 
-def start_traffic_dedup(lines: DataFrame, checkpoint: str, out: str, once: bool = True) -> StreamingQuery:
+def start_traffic_dedup(
+    lines: DataFrame, checkpoint: str, out: str, once: bool = True, horizon: str | None = None
+) -> StreamingQuery:
     """Append each distinct line to the clean table once, whatever batch delivers its copies."""
     use_rocksdb_state(lines.sparkSession)
-    clean = lines.dropDuplicates(KEY).select(*KEY, "collected_at", "line")
+    clean = distinct_stream_lines(lines, horizon).select(*KEY, "collected_at", "line")
     writer = clean.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", out)
     return _trigger(writer, once).start()
 

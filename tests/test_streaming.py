@@ -118,3 +118,13 @@ def test_order_enrich_stream_equals_broadcast_join(spark, odd):
     assert normalized(got.collect()) == normalized(orders.order_enrich_broadcast(spark, odd).collect())
     bad = read_batches(spark, f"{root}/bad")
     assert normalized(bad.collect()) == normalized(orders.order_quarantine(spark, odd).collect())
+
+
+def test_bounded_dedup_state_still_drops_copies_within_the_horizon(spark, odd):
+    table = read_table(spark, odd, "traffic_log")
+    inbox, root = os.path.join(_fresh(), "in"), _fresh()
+    table.write.mode("append").parquet(inbox)
+    table.write.mode("append").parquet(inbox)
+    run_to_end(sj.start_traffic_dedup(_stream(spark, inbox, table.schema), f"{root}/cp", f"{root}/clean", horizon="30 days"))
+    got = spark.read.parquet(f"{root}/clean")
+    assert got.count() == table.select("file_name", "offset").distinct().count()
