@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowmill.operators.joins import broadcast_lookup_join, shuffle_lookup_join
-from rowmill.operators.orders import classify_orders, product_latest
+from rowmill.operators.orders import classify_orders, last_per_key, parse_products, product_latest
 from rowmill.operators.ordering import sort_by_key, traffic_order, with_global_position
 from rowmill.operators.text import filter_min_fields, route_by_keyword, word_count
 from rowmill.operators.traffic import classify_traffic, flow_totals, with_bucket
@@ -26,7 +26,7 @@ from rowmill.plans.files import word_count_small_files
 from rowmill.session import fresh_dir
 from rowmill.sources.sinks import write_bucketed, write_lines, write_routed, write_table, write_tsv
 from rowmill.sources.tables import distinct_lines, read_table
-from rowmill.sources.text import read_lines, split_by_source
+from rowmill.sources.text import read_lines, read_positioned_lines, split_by_source
 
 KEY = ("file_name", "offset")
 
@@ -222,6 +222,26 @@ def run_order_enrich_shuffle(folder_lines: DataFrame, out: str, quarantine: str,
     return enriched
 
 
+def run_order_enrich_folder(spark: SparkSession, folder: str, out: str, quarantine: str, fact_name: str = "order") -> DataFrame:
+    """Enrich orders from one folder of text files holding both orders and products.
+
+    Files whose base name starts with ``fact_name`` are orders, all others
+    products; the current product name is the last line in file order. Bad
+    order lines are written to ``quarantine`` with their file and line; the
+    reduce-side join writes ``id TAB pname TAB amount`` sorted by pid. Returns
+    the enriched rows."""
+    tagged = split_by_source(read_positioned_lines(spark, folder), fact_name, file_col="file")
+    order_lines = tagged.where(F.col("source") == "order").drop("source")
+    product_lines = tagged.where(F.col("source") == "product").drop("source")
+    classified = classify_orders(order_lines)
+    write_table(classified.where(~F.col("valid")).select("file", "line"), quarantine)
+    prods = last_per_key(parse_products(product_lines).select("pid", "pname", "pos"), order="pos").select("pid", "pname")
+    valid = classified.where("valid").select("id", "pid", "amount")
+    enriched = shuffle_lookup_join(valid, prods, "pid").select(*orders.ENRICHED)
+    write_tsv(sort_by_key(enriched, "pid"), out, ["id", "pname", "amount"])
+    return enriched
+
+
 def order_enrich_shuffle_job(spark: SparkSession, table_dir: str) -> DataFrame:
     root = fresh_dir(spark, "order_enrich_shuffle")
     folder = orders.order_log(spark, table_dir).unionByName(orders.product_dict(spark, table_dir))

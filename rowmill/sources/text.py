@@ -49,6 +49,25 @@ def relative_path_of(path: Column, root: str) -> Column:
     return path.substr(start, F.lit(1 << 30))
 
 
+def read_positioned_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line under folder ``path`` (recursively) with ``file`` (relative path) and
+    ``pos``, an order key that follows the line order inside each file.
+
+    ``pos`` is (split start in the file, row id within the reading task): a
+    task reads one split of a file front to back, and splits of one file are
+    ordered by their start, so comparing ``pos`` within a file compares line
+    order without any shuffle.
+    """
+    df = spark.read.format("text").option("recursiveFileLookup", "true").load(path)
+    return df.select(
+        relative_path_of(F.col("_metadata.file_path"), path).alias("file"),
+        F.struct(
+            F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("row")
+        ).alias("pos"),
+        F.col("value").alias("line"),
+    )
+
+
 def read_small_files(
     spark: SparkSession,
     path: str,

@@ -131,3 +131,22 @@ def test_write_lines_is_unchanged(spark):
     lines = ["  a b  ", "", "x\ty"]
     write_lines(spark.createDataFrame([(x,) for x in lines], "line string").coalesce(1), out)
     assert _read_parts(out) == lines
+
+
+def test_order_enrich_from_one_folder(spark):
+    # Made-up orders and product names; the blank line, the renamed id 02 and the
+    # unpadded id 1 are deliberate.
+    root = make_folder({
+        "order.txt": "1001\t01\t1\n1002\t02\t2\n1003\t01\t3\n1004\t1\t4\n1005\t99\t5\n1006\t01\tx\n",
+        "pd.txt": "01\t茶\n02\told\n03\tunused\n\n02\tnew\n",
+    })
+    from rowmill.plans.jobs import run_order_enrich_folder
+
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    enriched = run_order_enrich_folder(spark, root, f"{out}/e", f"{out}/q")
+    assert sorted(_read_parts(f"{out}/e")) == sorted(
+        ["1001\t茶\t1", "1002\tnew\t2", "1003\t茶\t3", "1004\tnull\t4", "1005\tnull\t5"]
+    )
+    assert enriched.count() == 5
+    bad = [tuple(r) for r in spark.read.parquet(f"{out}/q").collect()]
+    assert bad == [("order.txt", "1006\t01\tx")]
