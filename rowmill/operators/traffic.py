@@ -67,9 +67,18 @@ def with_bucket(df: DataFrame, col: str = "phone", prefixes: tuple[str, ...] = D
     return df.withColumn("bucket", prefix_bucket(F.col(col), prefixes))
 
 
+_HOUR_US = 3_600_000_000
+
+
+def utc_hour(ts: str = "collected_at"):
+    """``ts`` truncated to its UTC hour, whatever the session time zone."""
+    us = F.unix_micros(F.col(ts))
+    return F.timestamp_micros(us - F.pmod(us, F.lit(_HOUR_US)))
+
+
 def with_hour(df: DataFrame, ts_col: str = "collected_at") -> DataFrame:
     """Add ``hour``: the collection time truncated to the UTC hour."""
-    return df.withColumn("hour", F.date_trunc("hour", F.col(ts_col)))
+    return df.withColumn("hour", utc_hour(ts_col))
 
 
 def flow_totals(flows: DataFrame, keys: tuple[str, ...] = ("phone",), records: bool = False) -> DataFrame:
@@ -89,8 +98,9 @@ def flow_totals(flows: DataFrame, keys: tuple[str, ...] = ("phone",), records: b
 
 def file_hour_start(file_col: str = "file_name"):
     """The UTC hour a traffic file stands for, from ``traffic/YYYY/MM/DD/HH/...``."""
-    stamp = F.regexp_extract(F.col(file_col), r"(\d{4})/(\d{2})/(\d{2})/(\d{2})/", 0)
-    return F.to_timestamp(stamp, "yyyy/MM/dd/HH/")
+    pattern = r"(\d{4})/(\d{2})/(\d{2})/(\d{2})/"
+    part = [F.regexp_extract(F.col(file_col), pattern, i).cast("int") for i in range(1, 5)]
+    return F.make_timestamp(part[0], part[1], part[2], part[3], F.lit(0), F.lit(0), F.lit("UTC"))
 
 
 def file_day(file_col: str = "file_name"):
