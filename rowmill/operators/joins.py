@@ -63,7 +63,7 @@ def hot_keys(facts: DataFrame, on: str, min_share: float) -> DataFrame:
     bound and may be broadcast.
     """
     counts = facts.groupBy(on).agg(F.count(F.lit(1)).alias("_n"))
-    total = facts.select(F.count(F.lit(1))).scalar()
+    total = counts.select(F.sum("_n")).scalar()
     return counts.where(F.col("_n") >= total * F.lit(min_share)).select(on)
 
 

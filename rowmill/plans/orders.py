@@ -70,7 +70,7 @@ def product_renames(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def split_sources(spark: SparkSession, table_dir: str, fact_name: str = "order") -> DataFrame:
     """The lines of orders and products taken as one folder, each tagged with its source."""
-    folder = order_log(spark, table_dir).unionByName(product_dict(spark, table_dir))
+    folder = order_log(spark, table_dir).select(*KEY).unionByName(product_dict(spark, table_dir).select(*KEY))
     return split_by_source(distinct_lines(folder, KEY), fact_name).select(*KEY, "source")
 
 
