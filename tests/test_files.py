@@ -150,3 +150,24 @@ def test_order_enrich_from_one_folder(spark):
     assert enriched.count() == 5
     bad = [tuple(r) for r in spark.read.parquet(f"{out}/q").collect()]
     assert bad == [("order.txt", "1006\t01\tx")]
+
+
+def test_positions_follow_file_order_across_splits(spark):
+    # A product file read in many small splits: the last line of each id must still win.
+    lines = [f"{i % 97:05d}\tname-{i}" for i in range(6000)]
+    root = make_folder({"pd.txt": "\n".join(lines) + "\n"})
+    small = spark.newSession()
+    small.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    small.conf.set("spark.sql.files.openCostInBytes", "0")
+    from rowmill.operators.orders import last_per_key, parse_products
+    from rowmill.sources.text import read_positioned_lines
+
+    read = read_positioned_lines(small, root)
+    assert read.rdd.getNumPartitions() > 10
+    latest = last_per_key(parse_products(read).select("pid", "pname", "pos"), order="pos")
+    got = {r["pid"]: r["pname"] for r in latest.collect()}
+    expect = {}
+    for line in lines:
+        pid, name = line.split("\t")
+        expect[pid] = name
+    assert got == expect
