@@ -73,14 +73,18 @@ def read_small_files(
     path: str,
     max_split_bytes: int = DEFAULT_MAX_SPLIT_BYTES,
     recursive: bool = True,
+    open_cost_bytes: int = 0,
 ) -> DataFrame:
     """The lines of a folder of many small files, packed into input tasks of up to
     ``max_split_bytes`` each instead of one task per file.
 
     Spark plans file splits from session settings at planning time, so the
     reader gets its own child session carrying the caller's settings plus the
-    packing ones; the caller's session is left unchanged. Each file is charged
-    no open cost, so packing is by bytes only.
+    packing ones; the caller's session is left unchanged. By default a file is
+    charged no open cost, so packing is by bytes only; raise
+    ``open_cost_bytes`` on stores where opening a file is slow. Spark still
+    spreads a small folder over all cores; on a large folder the cap is what
+    sizes the tasks.
     """
     child = spark.newSession()
     for k, v in spark.conf.getAll.items():
@@ -89,8 +93,7 @@ def read_small_files(
         except Exception:
             continue
     child.conf.set("spark.sql.files.maxPartitionBytes", str(max_split_bytes))
-    child.conf.set("spark.sql.files.openCostInBytes", "0")
-    child.conf.set("spark.sql.files.minPartitionNum", "1")
+    child.conf.set("spark.sql.files.openCostInBytes", str(open_cost_bytes))
     return read_lines(child, path, recursive=recursive)
 
 

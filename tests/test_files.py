@@ -46,7 +46,8 @@ def test_file_listing_and_folder_sizes(spark):
 def test_small_files_are_packed_into_few_tasks(spark):
     root = make_folder({f"d{i // 50}/f{i:04d}.txt": f"w{i % 7} x\nshared line\n" for i in range(200)})
     packed = read_small_files(spark, root)
-    assert packed.rdd.getNumPartitions() <= 2
+    assert packed.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    assert read_small_files(spark, root, max_split_bytes=1 << 20).rdd.getNumPartitions() < 200
     plain = read_lines(spark, root, recursive=True)
     a = sorted(tuple(r) for r in word_count(packed).collect())
     b = sorted(tuple(r) for r in word_count(plain).collect())
