@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rowmill.operators.joins import broadcast_lookup_join
+from rowmill.operators.joins import DEFAULT_MAX_BROADCAST_BYTES, measured_bytes, shuffle_lookup_join
 from rowmill.operators.orders import classify_orders, product_latest
 from rowmill.operators.text import filter_min_fields, route_by_keyword, word_count
 from rowmill.operators.traffic import classify_traffic, flow_totals, with_hour
@@ -158,16 +158,19 @@ def start_order_enrich(
     """Enrich streamed orders from the product dictionary as they arrive.
 
     Repeated deliveries are dropped with the state store; each micro-batch's
-    valid orders are joined to the current products (measured, then
-    broadcast) and its bad lines go to the quarantine table, both written per
-    batch so a replay overwrites its earlier attempt."""
+    valid orders are joined to the current products and its bad lines go to
+    the quarantine table, both written per batch so a replay overwrites its
+    earlier attempt. The product table is measured once when the stream
+    starts and broadcast when it is small enough, else joined by shuffle."""
     use_rocksdb_state(spark)
     products = product_latest(product_lines).select("pid", "pname")
+    small = measured_bytes(products) <= DEFAULT_MAX_BROADCAST_BYTES
     classified = classify_orders(order_lines.dropDuplicates(KEY))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         valid = batch.where("valid").select("id", "pid", "amount")
-        enriched = broadcast_lookup_join(valid, products, "pid").select("id", "pid", "pname", "amount")
+        joined = valid.join(F.broadcast(products), "pid", "left") if small else shuffle_lookup_join(valid, products, "pid")
+        enriched = joined.select("id", "pid", "pname", "amount")
         write_batch(enriched, out, batch_id)
         write_batch(batch.where(~F.col("valid")).select(*KEY, "line"), quarantine, batch_id)
 
