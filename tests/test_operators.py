@@ -27,6 +27,7 @@ def test_line_tokens_positions(spark):
     assert got == [(0, 1, ""), (0, 2, "a"), (0, 3, ""), (0, 4, "b"), (2, 1, "")]
 
 
+# Made-up traffic records for the test: invented phones, private addresses, example hosts.
 TRAFFIC = [
     "1\t13600000001\t10.0.0.1\twww.example.com\t100\t900\t200",
     "2\t13700000002\t10.0.0.2\t\t300\t700\t200",
@@ -34,6 +35,7 @@ TRAFFIC = [
     "4\t13800000003\t10.0.0.3\twww.example.com\t0\t0\t200",
     "5\t15000000004\t10.0.0.4\twww.example.com\t3000000000\t1\t200\t",
 ]
+# Deliberately malformed made-up lines, each with the reason it must be quarantined.
 BAD_TRAFFIC = [
     ("", "fields"),
     ("6\t13600000001", "fields"),
