@@ -3,7 +3,8 @@ lines and folders for its checkpoint and outputs, and returns the started query.
 
 Streams run with the ``availableNow`` trigger by default: everything that has
 arrived is processed in micro-batches and the query stops; started again with
-the same checkpoint, it processes only what arrived since.
+the same checkpoint, it processes only what arrived since. With ``once=False``
+the query keeps running and picks up new files as they arrive.
 """
 
 from __future__ import annotations
@@ -22,7 +23,9 @@ KEY = ["file_name", "offset"]
 
 
 def _trigger(writer, once: bool):
-    return writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
+    """``availableNow`` when ``once``; otherwise Spark's default trigger, which starts
+    the next micro-batch as soon as the previous one is done and data is there."""
+    return writer.trigger(availableNow=True) if once else writer
 
 
 def distinct_stream_lines(lines: DataFrame, horizon: str | None = None) -> DataFrame:
