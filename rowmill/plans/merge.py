@@ -75,8 +75,11 @@ def read_totals_table(spark: SparkSession, table: str) -> DataFrame:
 
 
 def traffic_days(lines: DataFrame) -> list[dt.date]:
-    """The distinct file dates of a traffic table, in order (one row per calendar day)."""
-    return [r["d"] for r in lines.select(file_day().alias("d")).distinct().orderBy("d").collect()]
+    """The distinct file dates of a traffic table, in order (one row per calendar day).
+
+    Lines whose file name carries no date belong to no daily batch."""
+    days = lines.select(file_day().alias("d")).where(F.col("d").isNotNull()).distinct().orderBy("d")
+    return [r["d"] for r in days.collect()]
 
 
 def traffic_totals_merge(spark: SparkSession, table_dir: str) -> DataFrame:
