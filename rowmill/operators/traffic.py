@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowmill.functions.numbers import checked_add, checked_sum
 from rowmill.functions.text import DEFAULT_PREFIXES, prefix_bucket, strict_long, with_fields
 
 TAB = "\t"
@@ -45,7 +46,7 @@ def classify_traffic(lines: DataFrame, line_col: str = "line") -> DataFrame:
     reason = F.when(F.col("pieces") < 3, F.lit("fields")).when(
         F.col("up").isNull() | F.col("down").isNull(), F.lit("number")
     )
-    return parsed.withColumn("total", F.col("up") + F.col("down")).withColumn("reason", reason)
+    return parsed.withColumn("total", checked_add("up", "down")).withColumn("reason", reason)
 
 
 def parse_traffic(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -85,13 +86,13 @@ def flow_totals(flows: DataFrame, keys: tuple[str, ...] = ("phone",), records: b
     """Per key: sums of ``up`` and ``down`` and ``total = up + down``.
 
     Partial sums are combined before the shuffle, so a phone holding a large
-    share of all records only sends one partial row per task. ANSI arithmetic
-    makes a sum beyond 64 bits fail the job.
+    share of all records only sends one partial row per task. A sum beyond 64
+    bits fails the job, whatever the session's ANSI setting.
     """
-    aggs = [F.sum("up").alias("up"), F.sum("down").alias("down")]
+    aggs = [checked_sum("up").alias("up"), checked_sum("down").alias("down")]
     if records:
         aggs.insert(0, F.count(F.lit(1)).alias("records"))
-    out = flows.groupBy(*keys).agg(*aggs).withColumn("total", F.col("up") + F.col("down"))
+    out = flows.groupBy(*keys).agg(*aggs).withColumn("total", checked_add("up", "down"))
     cols = list(keys) + (["records"] if records else []) + ["up", "down", "total"]
     return out.select(*cols)
 

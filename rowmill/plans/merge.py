@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from rowmill.functions.numbers import checked_add
 from rowmill.operators.traffic import file_day, flow_totals
 from rowmill.plans import jobs, traffic
 from rowmill.session import fresh_dir
@@ -51,11 +52,13 @@ def merge_day(spark: SparkSession, table: str, day: dt.date, day_lines: DataFram
     else:
         old = spark.read.parquet(f"{table}/v={state[0]}")
         j = old.alias("o").join(daily.alias("d"), "phone", "full_outer")
+        zero = F.lit(0).cast("bigint")
         merged = j.select(
             "phone",
-            (F.coalesce("o.up", F.lit(0)) + F.coalesce("d.up", F.lit(0))).alias("up"),
-            (F.coalesce("o.down", F.lit(0)) + F.coalesce("d.down", F.lit(0))).alias("down"),
-            (F.coalesce("o.total", F.lit(0)) + F.coalesce("d.total", F.lit(0))).alias("total"),
+            *[
+                checked_add(F.coalesce(f"o.{c}", zero), F.coalesce(f"d.{c}", zero), f"{c} of a phone").alias(c)
+                for c in ("up", "down", "total")
+            ],
             F.greatest("o.last_day", "d.last_day").alias("last_day"),
         )
     merged.write.mode("overwrite").parquet(f"{table}/v={version}")

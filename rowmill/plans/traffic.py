@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowmill.functions.numbers import checked_sum
 from rowmill.operators.graph import component_sizes, connected_components
 from rowmill.operators.ordering import top_k, traffic_order, with_global_position
 from rowmill.operators.sketches import approx_distinct, approx_quantiles, keyed_sample
@@ -138,9 +139,9 @@ def prefix_bucket_summary(spark: SparkSession, table_dir: str) -> DataFrame:
     return per_phone.groupBy("bucket").agg(
         F.sum("records").alias("records"),
         F.count(F.lit(1)).alias("phones"),
-        F.sum("up").alias("up"),
-        F.sum("down").alias("down"),
-        F.sum("total").alias("total"),
+        checked_sum("up").alias("up"),
+        checked_sum("down").alias("down"),
+        checked_sum("total").alias("total"),
     )
 
 

@@ -71,3 +71,22 @@ def test_prefix_bucket(spark):
     got = {r["phone"]: r["b"] for r in df.select("phone", prefix_bucket(F.col("phone")).alias("b")).collect()}
     assert got == {"13600000001": 0, "13712": 1, "138": 2, "13999": 3, "15000000004": 4, "13": 4, "": 4,
                    " 13600000001": 4, "0013600000001": 4}
+
+
+def test_traffic_sums_fail_beyond_64_bits_even_without_ansi(spark):
+    import pytest
+
+    from rowmill.operators.traffic import flow_totals
+
+    df = spark.createDataFrame(
+        [("a", 9223372036854775000, 1), ("a", 1000, 1), ("b", 1, 2)], "phone string, up long, down long"
+    )
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception, match="beyond 64 bits"):
+            flow_totals(df).collect()
+        ok = {r["phone"]: r["total"] for r in flow_totals(df.where("phone = 'b'")).collect()}
+        assert ok == {"b": 3}
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
