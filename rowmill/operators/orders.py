@@ -43,7 +43,9 @@ def parse_products(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Product lines with 2+ tab fields: ``pid`` and ``pname`` unchanged; other lines skipped."""
     split = with_fields(lines, line_col, TAB)
     return split.where(F.size("_f") >= 2).select(
-        *lines.columns, F.element_at("_f", 1).alias("pid"), F.element_at("_f", 2).alias("pname")
+        *lines.columns,
+        F.try_element_at("_f", F.lit(1)).alias("pid"),
+        F.try_element_at("_f", F.lit(2)).alias("pname"),
     )
 
 

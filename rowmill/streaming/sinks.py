@@ -4,7 +4,9 @@ Append-only results use Spark's file sink, whose commit log makes each batch
 visible exactly once. Running aggregates are written as a changelog: every
 micro-batch's updated rows go to their own ``batch=<id>`` folder, written
 with overwrite, so a batch replayed after a restart replaces its earlier
-attempt. The current result is the latest row per key over the changelog.
+attempt. The current result is the latest row per key over the changelog;
+``compact_changelog`` writes that result as a snapshot so that later reads
+only add the batches after it.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -36,12 +39,46 @@ def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def read_changelog(spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None) -> DataFrame:
-    """The current value per key: the row of each key from the latest batch."""
-    log = spark.read.schema(schema).parquet(path) if schema else spark.read.parquet(path)
+def _latest_snapshot(spark: SparkSession, path: str) -> int | None:
+    """The last batch covered by the newest snapshot of a changelog, if any."""
+    try:
+        row = spark.read.parquet(f"{path}/_snapshots").agg(F.max("upto")).first()
+    except AnalysisException:
+        return None
+    return None if row is None else row[0]
+
+
+def _latest_rows(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+    """Per key the row from its latest batch, with that batch id.
+
+    Starts from the newest snapshot and adds only the batches after it; the
+    ``batch`` partition filter prunes the older folders without reading them."""
+    log = spark.read.parquet(path)
+    upto = _latest_snapshot(spark, path)
+    if upto is not None:
+        snap = spark.read.parquet(f"{path}/_snapshots/upto={upto}")
+        log = log.where(F.col("batch") > upto).unionByName(snap.select(*log.columns))
     values = [c for c in log.columns if c not in keys and c != "batch"]
-    latest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col("batch"))
-    return log.groupBy(*keys).agg(latest.alias("_v")).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+    latest = F.max_by(F.struct(*[F.col(v) for v in values], F.col("batch")), F.col("batch"))
+    return log.groupBy(*keys).agg(latest.alias("_v")).select(
+        *keys, *[F.col(f"_v.{v}").alias(v) for v in values], F.col("_v.batch").alias("batch")
+    )
+
+
+def read_changelog(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+    """The current value per key: the row of each key from the latest batch."""
+    return _latest_rows(spark, path, keys).drop("batch")
+
+
+def compact_changelog(spark: SparkSession, path: str, keys: Sequence[str]) -> int:
+    """Write the current rows of a changelog as a snapshot covering every batch so far.
+
+    Later reads start from the snapshot instead of aggregating all batches;
+    the batch folders themselves stay. Returns the last batch covered."""
+    rows = _latest_rows(spark, path, keys)
+    upto = spark.read.parquet(path).agg(F.max("batch")).first()[0]
+    rows.write.mode("overwrite").parquet(f"{path}/_snapshots/upto={upto}")
+    return upto
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame:

@@ -128,3 +128,17 @@ def test_bounded_dedup_state_still_drops_copies_within_the_horizon(spark, odd):
     run_to_end(sj.start_traffic_dedup(_stream(spark, inbox, table.schema), f"{root}/cp", f"{root}/clean", horizon="30 days"))
     got = spark.read.parquet(f"{root}/clean")
     assert got.count() == table.select("file_name", "offset").distinct().count()
+
+
+def test_changelog_compaction_keeps_the_current_totals(spark, odd):
+    from rowmill.streaming.sinks import compact_changelog
+
+    table = read_table(spark, odd, "traffic_log")
+    inbox, root = os.path.join(_fresh(), "in"), _fresh()
+    for part in range(PARTS):
+        _arrive(table, inbox, part, redeliver=part - 1 if part else None)
+        run_to_end(sj.start_traffic_totals(_stream(spark, inbox, table.schema), f"{root}/cp", f"{root}/out"))
+        if part == 1:
+            compact_changelog(spark, f"{root}/out", ["phone"])
+    got = read_changelog(spark, f"{root}/out", ["phone"]).select("phone", "up", "down", "total")
+    assert normalized(got.collect()) == normalized(traffic.traffic_totals(spark, odd).collect())
