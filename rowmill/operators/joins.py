@@ -67,21 +67,17 @@ def hot_keys(facts: DataFrame, on: str, min_share: float) -> DataFrame:
     return counts.where(F.col("_n") >= total * F.lit(min_share)).select(on)
 
 
-def skew_aware_lookup_join(
+def salt_hot_keys(
     facts: DataFrame,
     dim: DataFrame,
     on: str = "pid",
     salt_col: str = "id",
     salts: int = 32,
     min_share: float = 0.01,
-) -> DataFrame:
-    """Shuffle join that spreads every hot key over ``salts`` tasks.
-
-    Keys with at least ``min_share`` of the facts are salted by a hash of
-    ``salt_col``; their single dimension row is copied once per salt, so a key
-    holding a third of all orders is joined by ``salts`` tasks instead of one.
-    Other keys keep salt 0 and are joined as usual.
-    """
+) -> tuple[DataFrame, DataFrame]:
+    """Add ``_salt`` to both sides: keys with at least ``min_share`` of the facts get a
+    salt from a hash of ``salt_col`` in ``0..salts-1``, and their dimension row is
+    copied once per salt; every other key keeps salt 0 and one dimension row."""
     hot = F.broadcast(hot_keys(facts, on, min_share).withColumn("_hot", F.lit(True)))
     salted_facts = (
         facts.join(hot, on, "left")
@@ -101,5 +97,23 @@ def skew_aware_lookup_join(
         )
         .drop("_hot")
     )
-    return salted_facts.join(salted_dim.hint("shuffle_merge"), [on, "_salt"], "left").drop("_salt")
+    return salted_facts, salted_dim
+
 
+def skew_aware_lookup_join(
+    facts: DataFrame,
+    dim: DataFrame,
+    on: str = "pid",
+    salt_col: str = "id",
+    salts: int = 32,
+    min_share: float = 0.01,
+) -> DataFrame:
+    """Shuffle join that spreads every hot key over ``salts`` tasks.
+
+    Keys with at least ``min_share`` of the facts are salted by a hash of
+    ``salt_col``; their single dimension row is copied once per salt, so a key
+    holding a third of all orders is joined by ``salts`` tasks instead of one.
+    Other keys keep salt 0 and are joined as usual.
+    """
+    salted_facts, salted_dim = salt_hot_keys(facts, dim, on, salt_col, salts, min_share)
+    return salted_facts.join(salted_dim.hint("shuffle_merge"), [on, "_salt"], "left").drop("_salt")

@@ -162,3 +162,20 @@ def test_cleaning_counts_leading_and_inner_empty_fields(spark):
     drop = ["1 2 3 4 5 6 7 8 9 10 11", "1 2 3 4 5 6 7 8 9 10 11   ", "", "              ", "1\t2\t3\t4\t5\t6\t7\t8\t9\t10\t11\t12"]
     got = sorted(r["line"] for r in filter_min_fields(lines_df(spark, keep + drop), 12).collect())
     assert got == sorted(keep)
+
+
+def test_salting_spreads_the_hot_key_evenly(spark):
+    from rowmill.operators.joins import salt_hot_keys
+
+    # Made-up orders: a third go to one product, the rest spread over 200 products.
+    orders = spark.range(0, 30000).select(
+        F.col("id").cast("string").alias("id"),
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise((F.col("id") % 200).cast("string")).alias("pid"),
+    )
+    prods = spark.createDataFrame([("hot", "H")] + [(str(i), f"p{i}") for i in range(200)], "pid string, pname string")
+    facts, dims = salt_hot_keys(orders, prods, "pid", "id", salts=16, min_share=0.05)
+    per_salt = {r["_salt"]: r["count"] for r in facts.where("pid = 'hot'").groupBy("_salt").count().collect()}
+    assert len(per_salt) == 16
+    assert max(per_salt.values()) <= 2 * 10000 / 16
+    assert facts.where("pid <> 'hot'").where("_salt <> 0").count() == 0
+    assert dims.where("pid = 'hot'").count() == 16 and dims.where("pid <> 'hot'").count() == 200
