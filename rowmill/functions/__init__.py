@@ -11,4 +11,13 @@ from rowmill.functions.text import (
     with_fields,
 )
 
-__all__ = ["field_at", "field_count", "fields", "is_strict_integer", "prefix_bucket", "strict_int", "strict_long", "with_fields"]
+__all__ = [
+    "field_at",
+    "field_count",
+    "fields",
+    "is_strict_integer",
+    "prefix_bucket",
+    "strict_int",
+    "strict_long",
+    "with_fields",
+]

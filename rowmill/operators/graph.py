@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 from rowmill.session import materialize
 
 
-def connected_components(edges: DataFrame, node: str = "phone", via: str = "ip", max_rounds: int = 200) -> DataFrame:
+def connected_components(
+    edges: DataFrame,
+    node: str = "phone",
+    via: str = "ip",
+    max_rounds: int = 200,
+) -> DataFrame:
     """``node, grp``: each node with the least node (byte order) of its component.
 
     Every node first gets a numeric id that increases with the node's byte
@@ -30,7 +35,8 @@ def connected_components(edges: DataFrame, node: str = "phone", via: str = "ip",
     the labels that changed.
     """
     pairs = materialize(edges.select(F.col(node).alias("n"), F.col(via).alias("v")).distinct(), "pairs")
-    nodes = materialize(pairs.select("n").distinct().orderBy("n").withColumn("id", F.monotonically_increasing_id()), "nodes")
+    ordered = pairs.select("n").distinct().orderBy("n")
+    nodes = materialize(ordered.withColumn("id", F.monotonically_increasing_id()), "nodes")
     e = materialize(pairs.join(nodes, "n").select("id", "v"), "edges")
     labels = nodes.select("id", F.col("id").alias("label"))
     for _ in range(max_rounds):

@@ -20,12 +20,22 @@ __all__ = [
 SPACE = " "
 
 
-def tokenize(lines: DataFrame, sep: str = SPACE, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
+def tokenize(
+    lines: DataFrame,
+    sep: str = SPACE,
+    line_col: str = "line",
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
     """One row per token (``word``) of every line, byte for byte; empty tokens are rows."""
     return lines.select(*keep, F.explode(fields(F.col(line_col), sep)).alias("word"))
 
 
-def line_tokens(lines: DataFrame, sep: str = SPACE, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
+def line_tokens(
+    lines: DataFrame,
+    sep: str = SPACE,
+    line_col: str = "line",
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
     """Tokens with their 1-based position ``pos`` in the line."""
     return lines.select(*keep, F.posexplode(fields(F.col(line_col), sep)).alias("pos", "word")).withColumn(
         "pos", (F.col("pos") + 1).cast("int")
@@ -44,12 +54,23 @@ def word_count_combined(lines: DataFrame, sep: str = SPACE, line_col: str = "lin
     return word_count(lines, sep, line_col)
 
 
-def filter_min_fields(lines: DataFrame, min_fields: int = 12, sep: str = SPACE, line_col: str = "line") -> DataFrame:
+def filter_min_fields(
+    lines: DataFrame,
+    min_fields: int = 12,
+    sep: str = SPACE,
+    line_col: str = "line",
+) -> DataFrame:
     """Keep lines, unchanged, with at least ``min_fields`` pieces. Map-only."""
     return lines.where(field_count(F.col(line_col), sep) >= min_fields)
 
 
-def route_by_keyword(lines: DataFrame, keyword: str, line_col: str = "line", target: str = "target", other: str = "other") -> DataFrame:
+def route_by_keyword(
+    lines: DataFrame,
+    keyword: str,
+    line_col: str = "line",
+    target: str = "target",
+    other: str = "other",
+) -> DataFrame:
     """Add ``route``: ``target`` when the line contains ``keyword`` as a literal,
     case-sensitive substring anywhere, else ``other``."""
     return lines.withColumn(

@@ -18,10 +18,12 @@ MIN_FIELDS = 12
 
 
 def access_log(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The access log line table of ``table_dir``."""
     return read_table(spark, table_dir, "access_log")
 
 
 def distinct_access(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Distinct access lines: ``file_name, offset, line`` once per (file_name, offset)."""
     return distinct_lines(access_log(spark, table_dir).select(*KEY, "line"), KEY)
 
 
@@ -45,7 +47,12 @@ def log_clean_rejects(spark: SparkSession, table_dir: str, min_fields: int = MIN
     return distinct_lines(counted.where(F.col("pieces") < min_fields), KEY)
 
 
-def log_clean_then_route(spark: SparkSession, table_dir: str, min_fields: int = MIN_FIELDS, keyword: str = KEYWORD) -> DataFrame:
+def log_clean_then_route(
+    spark: SparkSession,
+    table_dir: str,
+    min_fields: int = MIN_FIELDS,
+    keyword: str = KEYWORD,
+) -> DataFrame:
     """Kept lines (by field count) with their keyword route."""
     kept = filter_min_fields(access_log(spark, table_dir).select(*KEY, "line"), min_fields)
     return route_by_keyword(distinct_lines(kept, KEY), keyword).select(*KEY, "line", "route")

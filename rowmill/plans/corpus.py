@@ -20,6 +20,7 @@ HEAVY_SHARE = 0.01
 
 
 def corpus_lines(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The corpus line table of ``table_dir`` (each line stored once)."""
     return read_table(spark, table_dir, "corpus_lines")
 
 

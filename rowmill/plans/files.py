@@ -25,7 +25,11 @@ def folder_sizes(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def word_count_small_files(spark: SparkSession, folder: str, max_split_bytes: int = DEFAULT_MAX_SPLIT_BYTES) -> DataFrame:
+def word_count_small_files(
+    spark: SparkSession,
+    folder: str,
+    max_split_bytes: int = DEFAULT_MAX_SPLIT_BYTES,
+) -> DataFrame:
     """Word count over a folder of many small text files, packed into input tasks of
     up to ``max_split_bytes`` each; packing never changes the counts."""
     return word_count(read_small_files(spark, folder, max_split_bytes))

@@ -80,7 +80,12 @@ def word_count_combiner_job(spark: SparkSession, table_dir: str) -> DataFrame:
     return word_count_job(spark, table_dir)
 
 
-def run_small_files_word_count(spark: SparkSession, folder: str, out: str, max_split_bytes: int = 20 * 1024 * 1024) -> DataFrame:
+def run_small_files_word_count(
+    spark: SparkSession,
+    folder: str,
+    out: str,
+    max_split_bytes: int = 20 * 1024 * 1024,
+) -> DataFrame:
     """Word count over a folder of many small files, packed into tasks of up to
     ``max_split_bytes``; returns the written counts."""
     write_tsv(sort_by_key(word_count_small_files(spark, folder, max_split_bytes), "word"), out)
@@ -97,6 +102,7 @@ def run_traffic_quarantine(lines: DataFrame, out: str) -> None:
 
 
 def valid_flows(lines: DataFrame) -> DataFrame:
+    """Distinct valid traffic lines with ``phone, up, down, total`` and their key."""
     parsed = classify_traffic(lines).where(F.col("reason").isNull())
     return distinct_lines(parsed.select(*KEY, "phone", "up", "down", "total"), KEY)
 
@@ -108,6 +114,8 @@ def run_traffic_totals(lines: DataFrame, out: str, quarantine: str) -> None:
 
 
 def traffic_totals_job(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per-phone totals over the stored traffic log, written sorted by phone, with a quarantine
+    table; returns the written totals."""
     root = fresh_dir(spark, "traffic_totals")
     run_traffic_totals(traffic.traffic_log(spark, table_dir), f"{root}/totals", f"{root}/quarantine")
     return read_totals(spark, f"{root}/totals")
@@ -124,6 +132,8 @@ def run_traffic_totals_by_prefix(lines: DataFrame, out: str, quarantine: str) ->
 
 
 def traffic_totals_by_prefix_job(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per-phone totals written as one sorted output per prefix bucket, with a quarantine table;
+    returns the written totals with their bucket."""
     root = fresh_dir(spark, "traffic_by_prefix")
     run_traffic_totals_by_prefix(traffic.traffic_log(spark, table_dir), f"{root}/totals", f"{root}/quarantine")
     return read_totals(spark, f"{root}/totals")
@@ -140,6 +150,8 @@ def run_traffic_sort(lines: DataFrame, out: str, quarantine: str) -> DataFrame:
 
 
 def traffic_sort_job(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every valid traffic record written heaviest first as ordered part files; returns the records
+    with their position."""
     root = fresh_dir(spark, "traffic_sort")
     return run_traffic_sort(traffic.traffic_log(spark, table_dir), f"{root}/sorted", f"{root}/quarantine")
 
@@ -166,10 +178,13 @@ def run_log_route(lines: DataFrame, out: str, keyword: str = access.KEYWORD) ->
 
 
 def read_routed(spark: SparkSession, path: str) -> DataFrame:
+    """``line, route`` from an output written by ``write_routed``."""
     return spark.read.text(path).select(F.col("value").alias("line"), "route")
 
 
 def log_route_job(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The distinct access lines written to sorted target and other outputs; returns what was
+    written."""
     out = fresh_dir(spark, "log_route")
     run_log_route(access.distinct_access(spark, table_dir), out)
     return read_routed(spark, out)
@@ -187,7 +202,12 @@ def log_clean_job(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_lines(spark, out)
 
 
-def run_clean_then_route(lines: DataFrame, out: str, min_fields: int = access.MIN_FIELDS, keyword: str = access.KEYWORD) -> None:
+def run_clean_then_route(
+    lines: DataFrame,
+    out: str,
+    min_fields: int = access.MIN_FIELDS,
+    keyword: str = access.KEYWORD,
+) -> None:
     """Keep lines with enough fields, then write them routed by keyword, each route sorted."""
     run_log_route(filter_min_fields(lines, min_fields), out, keyword)
 
@@ -206,7 +226,12 @@ def _valid_orders(order_lines: DataFrame) -> DataFrame:
     return distinct_lines(parsed.select(*KEY, "id", "pid", "amount"), KEY)
 
 
-def run_order_enrich_shuffle(folder_lines: DataFrame, out: str, quarantine: str, fact_name: str = "order") -> DataFrame:
+def run_order_enrich_shuffle(
+    folder_lines: DataFrame,
+    out: str,
+    quarantine: str,
+    fact_name: str = "order",
+) -> DataFrame:
     """Enrich orders from one folder of order and product lines by a reduce-side join.
 
     Lines are separated by file name, bad order lines quarantined, products
@@ -216,13 +241,20 @@ def run_order_enrich_shuffle(folder_lines: DataFrame, out: str, quarantine: str,
     order_lines = tagged.where(F.col("source") == "order").drop("source")
     product_lines = tagged.where(F.col("source") == "product").drop("source")
     run_order_quarantine(order_lines, quarantine)
-    joined = shuffle_lookup_join(_valid_orders(order_lines), product_latest(product_lines).select("pid", "pname"), "pid")
+    prods = product_latest(product_lines).select("pid", "pname")
+    joined = shuffle_lookup_join(_valid_orders(order_lines), prods, "pid")
     enriched = joined.select(*orders.ENRICHED)
     write_tsv(sort_by_key(enriched, "pid"), out, ["id", "pname", "amount"])
     return enriched
 
 
-def run_order_enrich_folder(spark: SparkSession, folder: str, out: str, quarantine: str, fact_name: str = "order") -> DataFrame:
+def run_order_enrich_folder(
+    spark: SparkSession,
+    folder: str,
+    out: str,
+    quarantine: str,
+    fact_name: str = "order",
+) -> DataFrame:
     """Enrich orders from one folder of text files holding both orders and products.
 
     Files whose base name starts with ``fact_name`` are orders, all others
@@ -235,7 +267,8 @@ def run_order_enrich_folder(spark: SparkSession, folder: str, out: str, quaranti
     product_lines = tagged.where(F.col("source") == "product").drop("source")
     classified = classify_orders(order_lines)
     write_table(classified.where(~F.col("valid")).select("file", "line"), quarantine)
-    prods = last_per_key(parse_products(product_lines).select("pid", "pname", "pos"), order="pos").select("pid", "pname")
+    current = last_per_key(parse_products(product_lines).select("pid", "pname", "pos"), order="pos")
+    prods = current.select("pid", "pname")
     valid = classified.where("valid").select("id", "pid", "amount")
     enriched = shuffle_lookup_join(valid, prods, "pid").select(*orders.ENRICHED)
     write_tsv(sort_by_key(enriched, "pid"), out, ["id", "pname", "amount"])
@@ -243,12 +276,20 @@ def run_order_enrich_folder(spark: SparkSession, folder: str, out: str, quaranti
 
 
 def order_enrich_shuffle_job(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Orders enriched by a reduce-side join over the order and product line tables taken as one
+    folder."""
     root = fresh_dir(spark, "order_enrich_shuffle")
     folder = orders.order_log(spark, table_dir).unionByName(orders.product_dict(spark, table_dir))
     return run_order_enrich_shuffle(folder, f"{root}/enriched", f"{root}/quarantine")
 
 
-def run_order_enrich_broadcast(spark: SparkSession, order_lines: DataFrame, product_path: str, out: str, quarantine: str) -> DataFrame:
+def run_order_enrich_broadcast(
+    spark: SparkSession,
+    order_lines: DataFrame,
+    product_path: str,
+    out: str,
+    quarantine: str,
+) -> DataFrame:
     """Enrich orders from the product table at ``product_path``, sent whole to each task
     after its size is measured; orders are not shuffled. Writes
     ``id TAB pname TAB amount``; returns the enriched rows."""
@@ -260,6 +301,7 @@ def run_order_enrich_broadcast(spark: SparkSession, order_lines: DataFrame, prod
 
 
 def order_enrich_broadcast_job(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Orders enriched from the stored product table, measured and sent whole to every task."""
     root = fresh_dir(spark, "order_enrich_broadcast")
     return run_order_enrich_broadcast(
         spark,
@@ -288,6 +330,7 @@ def run_traffic_dedup(traffic_lines: DataFrame, out: str) -> None:
 
 
 def traffic_dedup_job(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The clean traffic line table with copy counts, written as Parquet and read back."""
     out = fresh_dir(spark, "traffic_dedup")
     run_traffic_dedup(traffic.traffic_log(spark, table_dir), out)
     return spark.read.parquet(out)

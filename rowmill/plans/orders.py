@@ -21,10 +21,12 @@ ENRICHED = ("id", "pid", "pname", "amount")
 
 
 def order_log(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The order line table of ``table_dir``."""
     return read_table(spark, table_dir, "order_log")
 
 
 def product_dict(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The product dictionary line table of ``table_dir``."""
     return read_table(spark, table_dir, "product_dict")
 
 
@@ -74,7 +76,11 @@ def split_sources(spark: SparkSession, table_dir: str, fact_name: str = "order")
     return split_by_source(distinct_lines(folder, KEY), fact_name).select(*KEY, "source")
 
 
-def _folder_inputs(spark: SparkSession, table_dir: str, fact_name: str = "order") -> tuple[DataFrame, DataFrame]:
+def _folder_inputs(
+    spark: SparkSession,
+    table_dir: str,
+    fact_name: str = "order",
+) -> tuple[DataFrame, DataFrame]:
     """Orders and products separated from one folder of lines by file name."""
     folder = split_by_source(
         order_log(spark, table_dir).unionByName(product_dict(spark, table_dir)), fact_name
@@ -114,7 +120,8 @@ def order_amount_by_product(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def order_misses(spark: SparkSession, table_dir: str) -> DataFrame:
     """Valid orders whose pid names no product."""
-    return valid_orders(spark, table_dir).join(products(spark, table_dir), "pid", "left_anti").select("id", "pid", "amount")
+    missed = valid_orders(spark, table_dir).join(products(spark, table_dir), "pid", "left_anti")
+    return missed.select("id", "pid", "amount")
 
 
 def unused_products(spark: SparkSession, table_dir: str) -> DataFrame:

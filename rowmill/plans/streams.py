@@ -14,7 +14,12 @@ from rowmill.streaming import jobs as sj
 from rowmill.streaming.sinks import read_batches, read_changelog, run_to_end
 
 
-def read_table_stream(spark: SparkSession, table_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def read_table_stream(
+    spark: SparkSession,
+    table_dir: str,
+    name: str,
+    files_per_batch: int | None = None,
+) -> DataFrame:
     """Table ``name`` of ``table_dir`` as a file stream of Parquet files."""
     schema = read_table(spark, table_dir, name).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
@@ -24,6 +29,8 @@ def read_table_stream(spark: SparkSession, table_dir: str, name: str, files_per_
 
 
 def traffic_totals_stream(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Running per-phone totals over the traffic log read as a stream, with its quarantine stream;
+    returns the current totals."""
     root = fresh_dir(spark, "traffic_totals_stream")
     lines = read_table_stream(spark, table_dir, "traffic_log")
     run_to_end(sj.start_traffic_quarantine(lines, f"{root}/quarantine_checkpoint", f"{root}/quarantine"))
@@ -32,50 +39,58 @@ def traffic_totals_stream(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def traffic_hourly_stream(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per-phone hourly totals over the streamed traffic log; returns the current totals per hour."""
     root = fresh_dir(spark, "traffic_hourly_stream")
-    run_to_end(sj.start_traffic_hourly(read_table_stream(spark, table_dir, "traffic_log"), f"{root}/checkpoint", f"{root}/hourly"))
+    lines = read_table_stream(spark, table_dir, "traffic_log")
+    run_to_end(sj.start_traffic_hourly(lines, f"{root}/checkpoint", f"{root}/hourly"))
     return read_changelog(spark, f"{root}/hourly", ["phone", "hour"]).select(
         "phone", "hour", "records", "up", "down", "total"
     )
 
 
 def traffic_watermark_stream(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Hourly per-phone totals closed by the watermark over the streamed traffic log; returns the
+    closed hours."""
     root = fresh_dir(spark, "traffic_watermark_stream")
-    run_to_end(
-        sj.start_traffic_watermarked(read_table_stream(spark, table_dir, "traffic_log"), f"{root}/checkpoint", f"{root}/hourly")
-    )
+    lines = read_table_stream(spark, table_dir, "traffic_log")
+    run_to_end(sj.start_traffic_watermarked(lines, f"{root}/checkpoint", f"{root}/hourly"))
     return spark.read.parquet(f"{root}/hourly")
 
 
 def traffic_dedup_stream(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The clean line table appended once per line as the traffic log streams in."""
     root = fresh_dir(spark, "traffic_dedup_stream")
-    run_to_end(sj.start_traffic_dedup(read_table_stream(spark, table_dir, "traffic_log"), f"{root}/checkpoint", f"{root}/clean"))
+    lines = read_table_stream(spark, table_dir, "traffic_log")
+    run_to_end(sj.start_traffic_dedup(lines, f"{root}/checkpoint", f"{root}/clean"))
     return spark.read.parquet(f"{root}/clean")
 
 
 def log_route_stream(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Streamed access lines appended to target and other outputs; returns all routed lines."""
     root = fresh_dir(spark, "log_route_stream")
-    run_to_end(
-        sj.start_log_route(read_table_stream(spark, table_dir, "access_log"), f"{root}/checkpoint", f"{root}/routed", access.KEYWORD)
-    )
+    lines = read_table_stream(spark, table_dir, "access_log")
+    run_to_end(sj.start_log_route(lines, f"{root}/checkpoint", f"{root}/routed", access.KEYWORD))
     return spark.read.parquet(f"{root}/routed").select("line", "route")
 
 
 def log_clean_stream(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Streamed access lines with at least twelve fields, appended unchanged."""
     root = fresh_dir(spark, "log_clean_stream")
-    run_to_end(
-        sj.start_log_clean(read_table_stream(spark, table_dir, "access_log"), f"{root}/checkpoint", f"{root}/clean", access.MIN_FIELDS)
-    )
+    lines = read_table_stream(spark, table_dir, "access_log")
+    run_to_end(sj.start_log_clean(lines, f"{root}/checkpoint", f"{root}/clean", access.MIN_FIELDS))
     return spark.read.parquet(f"{root}/clean")
 
 
 def word_count_stream(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Running word counts over the streamed corpus; returns the current counts."""
     root = fresh_dir(spark, "word_count_stream")
-    run_to_end(sj.start_word_count(read_table_stream(spark, table_dir, "corpus_lines"), f"{root}/checkpoint", f"{root}/counts"))
+    lines = read_table_stream(spark, table_dir, "corpus_lines")
+    run_to_end(sj.start_word_count(lines, f"{root}/checkpoint", f"{root}/counts"))
     return read_changelog(spark, f"{root}/counts", ["word"]).select("word", "cnt")
 
 
 def order_enrich_stream(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Streamed orders enriched from the product dictionary; returns every enriched order."""
     root = fresh_dir(spark, "order_enrich_stream")
     run_to_end(
         sj.start_order_enrich(

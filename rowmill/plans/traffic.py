@@ -36,6 +36,7 @@ SAMPLE_FRACTION = 0.01
 
 
 def traffic_log(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The traffic log line table of ``table_dir``."""
     return read_table(spark, table_dir, "traffic_log")
 
 

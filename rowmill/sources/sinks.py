@@ -24,7 +24,12 @@ def tsv_value(cols: Sequence[str]) -> Column:
     ).alias("value")
 
 
-def write_tsv(df: DataFrame, path: str, cols: Sequence[str] | None = None, mode: str = "errorifexists") -> None:
+def write_tsv(
+    df: DataFrame,
+    path: str,
+    cols: Sequence[str] | None = None,
+    mode: str = "errorifexists",
+) -> None:
     """Write ``cols`` (all columns by default) as tab-separated lines.
 
     Row order is kept: a globally sorted input gives part files that read in
@@ -96,7 +101,12 @@ def write_routed(
     )
 
 
-def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: Sequence[str] = ()) -> None:
+def write_table(
+    df: DataFrame,
+    path: str,
+    mode: str = "errorifexists",
+    partition_by: Sequence[str] = (),
+) -> None:
     """Write a typed Parquet table."""
     w = df.write.mode(mode)
     if partition_by:

@@ -118,7 +118,13 @@ def start_traffic_dedup(
     return _trigger(writer, once).start()
 
 
-def start_log_route(lines: DataFrame, checkpoint: str, out: str, keyword: str, once: bool = True) -> StreamingQuery:
+def start_log_route(
+    lines: DataFrame,
+    checkpoint: str,
+    out: str,
+    keyword: str,
+    once: bool = True,
+) -> StreamingQuery:
     """Append each distinct access line to ``route=target/`` or ``route=other/``."""
     use_rocksdb_state(lines.sparkSession)
     routed = route_by_keyword(lines.dropDuplicates(KEY), keyword).select("line", "route")
@@ -131,7 +137,13 @@ def start_log_route(lines: DataFrame, checkpoint: str, out: str, keyword: str, o
     return _trigger(writer, once).start()
 
 
-def start_log_clean(lines: DataFrame, checkpoint: str, out: str, min_fields: int = 12, once: bool = True) -> StreamingQuery:
+def start_log_clean(
+    lines: DataFrame,
+    checkpoint: str,
+    out: str,
+    min_fields: int = 12,
+    once: bool = True,
+) -> StreamingQuery:
     """Append each distinct access line with at least ``min_fields`` fields, unchanged."""
     use_rocksdb_state(lines.sparkSession)
     kept = filter_min_fields(lines, min_fields).dropDuplicates(KEY).select("line")
@@ -172,7 +184,10 @@ def start_order_enrich(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         valid = batch.where("valid").select("id", "pid", "amount")
-        joined = valid.join(F.broadcast(products), "pid", "left") if small else shuffle_lookup_join(valid, products, "pid")
+        if small:
+            joined = valid.join(F.broadcast(products), "pid", "left")
+        else:
+            joined = shuffle_lookup_join(valid, products, "pid")
         enriched = joined.select("id", "pid", "pname", "amount")
         write_batch(enriched, out, batch_id)
         write_batch(batch.where(~F.col("valid")).select(*KEY, "line"), quarantine, batch_id)

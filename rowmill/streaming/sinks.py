@@ -33,6 +33,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function writing each micro-batch to its own folder under ``path``."""
     def write(df: DataFrame, batch_id: int) -> None:
         write_batch(df, path, batch_id)
 
