@@ -32,7 +32,7 @@ from rowmill.sources.tables import read_table
 
 BLOCK_ROWS = 1000
 LEAST_PEERS = 50
-MAX_DISTANCE = 12.0
+MAX_DISTANCE = 7.0
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper", "n_marks")
 _SYMBOLS = np.frombuffer(b"#*$%&|<>", np.uint8)
