@@ -20,8 +20,9 @@ WORD_FILE = "word_bpe_49k.json"
 # Letters, digits and marks of ASCII and Latin-1 that have one form only.
 _LATIN = regex.compile(r"[!-~À-ÖØ-öø-ÿ]+")
 # Marks of special tokens, and control characters that only some split functions take for white space.
-_UNUSUAL = regex.compile(r"<\||[\x1C-\x1F]")
-_HELD_CHARS = 35_000_000
+_UNUSUAL = ("<|", "\x1c", "\x1d", "\x1e", "\x1f")
+_HELD_WORDS, _HELD_PIECES = 600_000, 1_000_000
+_LONG = 64
 
 
 def tokenizer_path(folder: str | None = None, name: str = WORD_FILE) -> str:
@@ -30,15 +31,15 @@ def tokenizer_path(folder: str | None = None, name: str = WORD_FILE) -> str:
 
 
 class _Known(dict):
-    """A dictionary that works out missing entries."""
+    """A dictionary that works out missing entries and keeps those of short keys."""
 
     def __init__(self, find) -> None:
         self.find = find
-        self.chars = 0
 
     def __missing__(self, key: str) -> bytes:
-        found = self[key] = self.find(key)
-        self.chars += len(key) + 30
+        found = self.find(key)
+        if len(key) <= _LONG:
+            self[key] = found
         return found
 
 
@@ -68,24 +69,30 @@ class TextEncoder:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def _piece(self, piece: str) -> bytes:
-        ids = [t.id for t in self.tokenizer.model.tokenize(piece.translate(self.names))]
+        if not piece.isascii():
+            piece = piece.translate(self.names)
+        ids = [t.id for t in self.tokenizer.model.tokenize(piece)]
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def _word(self, word: str) -> bytes:
-        if self.split is not None and _LATIN.fullmatch(word):
-            return b"".join(map(self.pieces.__getitem__, self.split.findall(word.lower())))
-        return self._whole(word)
+        if self.split is None or not (word.isascii() or _LATIN.fullmatch(word)):
+            return self._whole(word)
+        lowered = word.lower()
+        if lowered.isalpha():
+            return self.pieces[lowered]
+        if lowered[:-1].isalpha():
+            return self.pieces[lowered[:-1]] + self.pieces[lowered[-1]]
+        return b"".join(map(self.pieces.__getitem__, self.split.findall(lowered)))
 
     def encode(self, text: str | None) -> bytes:
         """The ids of the whole text; none for null."""
         text = text or ""
-        if not self.by_word or _UNUSUAL.search(text):
+        if not self.by_word or any(mark in text for mark in _UNUSUAL):
             return self._whole(text)
         ids = b"".join(map(self.words.__getitem__, text.split()))
-        for known in (self.words, self.pieces):
-            if known.chars > _HELD_CHARS:
+        for known, most in ((self.words, _HELD_WORDS), (self.pieces, _HELD_PIECES)):
+            if len(known) > most:
                 known.clear()
-                known.chars = 0
         return ids
 
 
