@@ -1,9 +1,9 @@
 """Overflow-checked integer arithmetic.
 
 Sums and additions of traffic counters must fail loudly beyond 64 bits,
-whatever the session's ANSI setting: ``try_sum`` and ``try_add`` give NULL on
-overflow and ``raise_error`` turns that NULL into a job failure. Both keep
-fixed-width buffers, so aggregation stays a hash aggregate with partial sums.
+whatever the session's ANSI setting: a value that does not fit becomes NULL, and
+``raise_error`` turns that NULL into a job failure. Buffers have a fixed
+width, so aggregation stays a hash aggregate with partial sums.
 """
 
 from __future__ import annotations
@@ -17,8 +17,13 @@ def _fail(what: str) -> Column:
 
 
 def checked_sum(col: str, what: str | None = None) -> Column:
-    """Sum of a non-NULL BIGINT column; the job fails when it overflows."""
-    return F.coalesce(F.try_sum(F.col(col)), F.when(F.count(F.lit(1)) > 0, _fail(f"sum of {what or col}")))
+    """Sum of a non-NULL BIGINT column; the job fails when it overflows.
+
+    The sum is kept wider than 64 bits until the end, so only its final value
+    counts, in whatever order the rows are added.
+    """
+    total = F.sum(F.col(col).cast("decimal(19,0)")).try_cast("bigint")
+    return F.coalesce(total, F.when(F.count(F.lit(1)) > 0, _fail(f"sum of {what or col}")))
 
 
 def checked_add(a: Column | str, b: Column | str, what: str = "total") -> Column:

@@ -107,4 +107,4 @@ def file_hour_start(file_col: str = "file_name"):
 def file_day(file_col: str = "file_name"):
     """The date in a traffic file name ``traffic/YYYY/MM/DD/...``."""
     stamp = F.regexp_extract(F.col(file_col), r"(\d{4}/\d{2}/\d{2})/", 1)
-    return F.to_date(stamp, "yyyy/MM/dd")
+    return F.try_to_timestamp(stamp, F.lit("yyyy/MM/dd")).cast("date")

@@ -23,7 +23,7 @@ from rowmill.operators.text import filter_min_fields, route_by_keyword, word_cou
 from rowmill.operators.traffic import classify_traffic, flow_totals, with_bucket
 from rowmill.plans import access, orders, traffic
 from rowmill.plans.files import word_count_small_files
-from rowmill.session import fresh_dir
+from rowmill.session import fresh_dir, materialize
 from rowmill.sources.sinks import write_bucketed, write_lines, write_routed, write_table, write_tsv
 from rowmill.sources.tables import distinct_lines, read_table
 from rowmill.sources.text import read_lines, read_positioned_lines, split_by_source
@@ -36,15 +36,15 @@ KEY = ("file_name", "offset")
 
 def read_word_counts(spark: SparkSession, path: str) -> DataFrame:
     """``word, cnt`` from ``word TAB cnt`` lines; a word may itself hold tabs."""
-    m = r"^(.*)\t([^\t]*)$"
-    return read_lines(spark, path).select(
+    m = r"(?s)\A(.*)\t([^\t]*)\z"
+    return read_lines(spark, path, line_sep="\n").select(
         F.regexp_extract("line", m, 1).alias("word"), F.regexp_extract("line", m, 2).cast("bigint").alias("cnt")
     )
 
 
 def read_totals(spark: SparkSession, path: str) -> DataFrame:
     """``phone, up, down, total`` from tab-separated total lines (and ``bucket`` when partitioned)."""
-    df = spark.read.text(path)
+    df = spark.read.text(path, lineSep="\n")
     parts = F.split("value", "\t", -1)
     cols = [
         parts[0].alias("phone"),
@@ -95,16 +95,23 @@ def run_small_files_word_count(
 # --- traffic ------------------------------------------------------------------
 
 
+def line_key(lines: DataFrame) -> tuple[str, str]:
+    """What identifies a line: file name and offset in a line table, file and position in a text folder."""
+    return KEY if "offset" in lines.columns else ("file", "pos")
+
+
 def run_traffic_quarantine(lines: DataFrame, out: str) -> None:
     """Write every distinct line that fails the traffic parse, with its reason."""
-    rejects = classify_traffic(lines).where(F.col("reason").isNotNull()).select(*KEY, "line", "reason")
-    write_table(distinct_lines(rejects, KEY), out)
+    key = line_key(lines)
+    rejects = classify_traffic(lines).where(F.col("reason").isNotNull()).select(*key, "line", "reason")
+    write_table(distinct_lines(rejects, key), out)
 
 
 def valid_flows(lines: DataFrame) -> DataFrame:
     """Distinct valid traffic lines with ``phone, up, down, total`` and their key."""
+    key = line_key(lines)
     parsed = classify_traffic(lines).where(F.col("reason").isNull())
-    return distinct_lines(parsed.select(*KEY, "phone", "up", "down", "total"), KEY)
+    return distinct_lines(parsed.select(*key, "phone", "up", "down", "total"), key)
 
 
 def run_traffic_totals(lines: DataFrame, out: str, quarantine: str) -> None:
@@ -179,7 +186,7 @@ def run_log_route(lines: DataFrame, out: str, keyword: str = access.KEYWORD) ->
 
 def read_routed(spark: SparkSession, path: str) -> DataFrame:
     """``line, route`` from an output written by ``write_routed``."""
-    return spark.read.text(path).select(F.col("value").alias("line"), "route")
+    return spark.read.text(path, lineSep="\n").select(F.col("value").alias("line"), "route")
 
 
 def log_route_job(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -199,7 +206,7 @@ def log_clean_job(spark: SparkSession, table_dir: str) -> DataFrame:
     """Cleaning is map-only per line; the copies of a line are removed first."""
     out = fresh_dir(spark, "log_clean")
     run_log_clean(access.distinct_access(spark, table_dir), out)
-    return read_lines(spark, out)
+    return read_lines(spark, out, line_sep="\n")
 
 
 def run_clean_then_route(
@@ -241,9 +248,9 @@ def run_order_enrich_shuffle(
     order_lines = tagged.where(F.col("source") == "order").drop("source")
     product_lines = tagged.where(F.col("source") == "product").drop("source")
     run_order_quarantine(order_lines, quarantine)
-    prods = product_latest(product_lines).select("pid", "pname")
+    prods = materialize(product_latest(product_lines).select("pid", "pname"), "current_products")
     joined = shuffle_lookup_join(_valid_orders(order_lines), prods, "pid")
-    enriched = joined.select(*orders.ENRICHED)
+    enriched = materialize(joined.select(*orders.ENRICHED), "enriched_orders")
     write_tsv(sort_by_key(enriched, "pid"), out, ["id", "pname", "amount"])
     return enriched
 
@@ -267,10 +274,11 @@ def run_order_enrich_folder(
     product_lines = tagged.where(F.col("source") == "product").drop("source")
     classified = classify_orders(order_lines)
     write_table(classified.where(~F.col("valid")).select("file", "line"), quarantine)
-    current = last_per_key(parse_products(product_lines).select("pid", "pname", "pos"), order="pos")
-    prods = current.select("pid", "pname")
+    placed = product_lines.withColumn("pos", F.struct("file", "pos"))
+    current = last_per_key(parse_products(placed).select("pid", "pname", "pos"), order="pos")
+    prods = materialize(current.select("pid", "pname"), "current_products")
     valid = classified.where("valid").select("id", "pid", "amount")
-    enriched = shuffle_lookup_join(valid, prods, "pid").select(*orders.ENRICHED)
+    enriched = materialize(shuffle_lookup_join(valid, prods, "pid").select(*orders.ENRICHED), "enriched_orders")
     write_tsv(sort_by_key(enriched, "pid"), out, ["id", "pname", "amount"])
     return enriched
 
@@ -295,7 +303,8 @@ def run_order_enrich_broadcast(
     ``id TAB pname TAB amount``; returns the enriched rows."""
     run_order_quarantine(order_lines, quarantine)
     prods = product_latest(spark.read.parquet(product_path)).select("pid", "pname")
-    enriched = broadcast_lookup_join(_valid_orders(order_lines), prods, "pid").select(*orders.ENRICHED)
+    joined = broadcast_lookup_join(_valid_orders(order_lines), prods, "pid")
+    enriched = materialize(joined.select(*orders.ENRICHED), "enriched_orders")
     write_tsv(enriched, out, ["id", "pname", "amount"])
     return enriched
 
@@ -316,8 +325,9 @@ def log_clean_then_route_job(spark: SparkSession, table_dir: str) -> DataFrame:
     """Clean the access log, then write the kept lines routed by keyword; returns the
     kept lines with their location and route."""
     out = fresh_dir(spark, "clean_then_route")
-    run_clean_then_route(access.distinct_access(spark, table_dir), out)
-    return access.log_clean_then_route(spark, table_dir)
+    routed = materialize(access.log_clean_then_route(spark, table_dir), "cleaned_lines")
+    write_routed(routed.select("line", "route"), out)
+    return routed
 
 
 # --- de-duplication -------------------------------------------------------------

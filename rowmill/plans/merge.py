@@ -19,7 +19,7 @@ from pyspark.sql.utils import AnalysisException
 from rowmill.functions.numbers import checked_add
 from rowmill.operators.traffic import file_day, flow_totals
 from rowmill.plans import jobs, traffic
-from rowmill.session import fresh_dir
+from rowmill.session import fresh_dir, materialize
 
 
 def _latest(spark: SparkSession, table: str) -> tuple[int, set[dt.date]] | None:
@@ -31,7 +31,9 @@ def _latest(spark: SparkSession, table: str) -> tuple[int, set[dt.date]] | None:
             .json(f"{table}/manifest")
         )
         row = manifest.orderBy(F.col("version").desc()).first()
-    except AnalysisException:
+    except AnalysisException as failure:
+        if failure.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     if row is None:
         return None
@@ -42,10 +44,15 @@ def merge_day(spark: SparkSession, table: str, day: dt.date, day_lines: DataFram
     """Upsert the totals of ``day_lines`` (one day's traffic lines) into ``table``.
 
     Returns False, changing nothing, when ``day`` was already merged."""
+    return merge_totals(spark, table, day, flow_totals(jobs.valid_flows(day_lines)))
+
+
+def merge_totals(spark: SparkSession, table: str, day: dt.date, totals: DataFrame) -> bool:
+    """Upsert one day's ``phone, up, down, total`` into ``table``, unless the day was merged before."""
     state = _latest(spark, table)
     if state is not None and day in state[1]:
         return False
-    daily = flow_totals(jobs.valid_flows(day_lines)).withColumn("last_day", F.lit(day))
+    daily = totals.withColumn("last_day", F.lit(day))
     version = 0 if state is None else state[0] + 1
     if state is None:
         merged = daily
@@ -86,17 +93,14 @@ def traffic_days(lines: DataFrame) -> list[dt.date]:
 
 
 def traffic_totals_merge(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Load the traffic log day by day, in date order, into a fresh totals table,
-    then reload the first day to show the reload leaves the table unchanged."""
-    lines = traffic.traffic_log(spark, table_dir)
+    """Total the traffic log per phone and day in one pass, merge the days in date order
+    into a fresh totals table, then reload the first day to show the reload leaves the table unchanged."""
+    flows = jobs.valid_flows(traffic.traffic_log(spark, table_dir)).withColumn("day", file_day())
+    totals = materialize(flow_totals(flows.where(F.col("day").isNotNull()), keys=("phone", "day")), "daily_totals")
     table = fresh_dir(spark, "traffic_totals_table")
-    days = traffic_days(lines)
-    for day in days:
-        prefix = f"traffic/{day:%Y/%m/%d}/"
-        merge_day(spark, table, day, lines.where(F.col("file_name").startswith(prefix)))
-    if days:
-        first = days[0]
-        merge_day(spark, table, first, lines.where(F.col("file_name").startswith(f"traffic/{first:%Y/%m/%d}/")))
+    days = [r["day"] for r in totals.select("day").distinct().orderBy("day").collect()]
+    for day in [*days, *days[:1]]:
+        merge_totals(spark, table, day, totals.where(F.col("day") == F.lit(day)).drop("day"))
     return read_totals_table(spark, table).select("phone", "up", "down", "total", "last_day")
 
 

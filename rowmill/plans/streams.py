@@ -96,7 +96,7 @@ def order_enrich_stream(spark: SparkSession, table_dir: str) -> DataFrame:
         sj.start_order_enrich(
             spark,
             read_table_stream(spark, table_dir, "order_log"),
-            read_table(spark, table_dir, "product_dict"),
+            lambda: read_table(spark, table_dir, "product_dict"),
             f"{root}/checkpoint",
             f"{root}/enriched",
             f"{root}/quarantine",

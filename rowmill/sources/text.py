@@ -24,16 +24,19 @@ def read_lines(
     path: str,
     recursive: bool = False,
     with_file: bool = False,
+    line_sep: str | None = None,
 ) -> DataFrame:
     """One row per line of a file, folder or glob: ``line`` and optionally ``file``.
 
-    LF, CRLF and CR all end a line; files whose names start with ``_`` or ``.``
+    LF, CRLF and CR all end a line, unless ``line_sep`` names the only line end; files whose names start with ``_`` or ``.``
     are skipped. With ``with_file`` the row also carries ``file``, the path of
     its file relative to ``path``.
     """
     reader = spark.read.format("text")
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
+    if line_sep is not None:
+        reader = reader.option("lineSep", line_sep)
     df = reader.load(path).withColumnRenamed("value", "line")
     if with_file:
         df = df.select(

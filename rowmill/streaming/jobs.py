@@ -9,11 +9,13 @@ the query keeps running and picks up new files as they arrive.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rowmill.operators.joins import DEFAULT_MAX_BROADCAST_BYTES, measured_bytes, shuffle_lookup_join
+from rowmill.operators.joins import broadcast_lookup_join
 from rowmill.operators.orders import classify_orders, product_latest
 from rowmill.operators.text import filter_min_fields, route_by_keyword, word_count
 from rowmill.operators.traffic import classify_traffic, flow_totals, with_hour
@@ -164,7 +166,7 @@ def start_word_count(lines: DataFrame, checkpoint: str, out: str, once: bool = T
 def start_order_enrich(
     spark: SparkSession,
     order_lines: DataFrame,
-    product_lines: DataFrame,
+    read_products: Callable[[], DataFrame],
     checkpoint: str,
     out: str,
     quarantine: str,
@@ -175,22 +177,21 @@ def start_order_enrich(
     Repeated deliveries are dropped with the state store; each micro-batch's
     valid orders are joined to the current products and its bad lines go to
     the quarantine table, both written per batch so a replay overwrites its
-    earlier attempt. The product table is measured once when the stream
-    starts and broadcast when it is small enough, else joined by shuffle."""
+    earlier attempt. ``read_products`` gives the product lines; it is called for each
+    micro-batch, so new product files count from then on, and the products are
+    measured before they are broadcast or, when too large, joined by shuffle."""
     use_rocksdb_state(spark)
-    products = product_latest(product_lines).select("pid", "pname")
-    small = measured_bytes(products) <= DEFAULT_MAX_BROADCAST_BYTES
     classified = classify_orders(order_lines.dropDuplicates(KEY))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        valid = batch.where("valid").select("id", "pid", "amount")
-        if small:
-            joined = valid.join(F.broadcast(products), "pid", "left")
-        else:
-            joined = shuffle_lookup_join(valid, products, "pid")
-        enriched = joined.select("id", "pid", "pname", "amount")
-        write_batch(enriched, out, batch_id)
-        write_batch(batch.where(~F.col("valid")).select(*KEY, "line"), quarantine, batch_id)
+        batch = batch.persist()
+        try:
+            products = product_latest(read_products()).select("pid", "pname")
+            joined = broadcast_lookup_join(batch.where("valid").select("id", "pid", "amount"), products, "pid")
+            write_batch(joined.select("id", "pid", "pname", "amount"), out, batch_id)
+            write_batch(batch.where(~F.col("valid")).select(*KEY, "line"), quarantine, batch_id)
+        finally:
+            batch.unpersist()
 
     writer = classified.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return _trigger(writer, once).start()

@@ -49,12 +49,21 @@ def _latest_snapshot(spark: SparkSession, path: str) -> int | None:
     return None if row is None else row[0]
 
 
-def _latest_rows(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """Per key the row from its latest batch, with that batch id.
+def _last_finished(spark: SparkSession, path: str) -> int | None:
+    """The last batch whose folder was written to its end."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/batch=*/_SUCCESS")
+    marks = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    return max((int(m.getPath().getParent().getName().split("=")[1]) for m in marks), default=None)
+
+
+def _latest_rows(spark: SparkSession, path: str, keys: Sequence[str], last: int | None = None) -> DataFrame:
+    """Per key the row from its latest batch (up to batch ``last``), with that batch id.
 
     Starts from the newest snapshot and adds only the batches after it; the
     ``batch`` partition filter prunes the older folders without reading them."""
     log = spark.read.parquet(path)
+    if last is not None:
+        log = log.where(F.col("batch") <= last)
     upto = _latest_snapshot(spark, path)
     if upto is not None:
         snap = spark.read.parquet(f"{path}/_snapshots/upto={upto}")
@@ -71,13 +80,18 @@ def read_changelog(spark: SparkSession, path: str, keys: Sequence[str]) -> DataF
     return _latest_rows(spark, path, keys).drop("batch")
 
 
-def compact_changelog(spark: SparkSession, path: str, keys: Sequence[str]) -> int:
-    """Write the current rows of a changelog as a snapshot covering every batch so far.
+def compact_changelog(spark: SparkSession, path: str, keys: Sequence[str]) -> int | None:
+    """Write the current rows of a changelog as a snapshot covering every finished batch.
+
+    The last batch is fixed first and later ones are left out, so batches may land
+    meanwhile. Without a finished batch nothing is written.
 
     Later reads start from the snapshot instead of aggregating all batches;
     the batch folders themselves stay. Returns the last batch covered."""
-    rows = _latest_rows(spark, path, keys)
-    upto = spark.read.parquet(path).agg(F.max("batch")).first()[0]
+    upto = _last_finished(spark, path)
+    if upto is None:
+        return None
+    rows = _latest_rows(spark, path, keys, upto)
     rows.write.mode("overwrite").parquet(f"{path}/_snapshots/upto={upto}")
     return upto
 

@@ -49,6 +49,13 @@ def test_long_chain_and_isolated_nodes(spark):
     assert got == brute_force(edges)
 
 
+def test_chain_with_its_least_node_at_the_far_end(spark):
+    n = 300
+    edges = [(f"n{n - i:03d}", f"v{i + k}") for i in range(n) for k in (0, 1)]
+    got = connected_components(spark.createDataFrame(edges, "phone string, ip string")).collect()
+    assert len(got) == n and {r["grp"] for r in got} == {"n001"}
+
+
 def test_shared_ip_groups_match_brute_force(spark):
     for path in (table_dir("sf0.01"), odd_dir()):
         edges = [

@@ -112,7 +112,7 @@ def test_order_enrich_stream_equals_broadcast_join(spark, odd):
     for part in range(PARTS):
         _arrive(order_tbl, inbox, part, redeliver=part - 1 if part else None)
         run_to_end(sj.start_order_enrich(
-            spark, _stream(spark, inbox, order_tbl.schema), read_table(spark, odd, "product_dict"),
+            spark, _stream(spark, inbox, order_tbl.schema), lambda: read_table(spark, odd, "product_dict"),
             f"{root}/cp", f"{root}/out", f"{root}/bad"))
     got = read_batches(spark, f"{root}/out")
     assert normalized(got.collect()) == normalized(orders.order_enrich_broadcast(spark, odd).collect())
@@ -142,3 +142,15 @@ def test_changelog_compaction_keeps_the_current_totals(spark, odd):
             compact_changelog(spark, f"{root}/out", ["phone"])
     got = read_changelog(spark, f"{root}/out", ["phone"]).select("phone", "up", "down", "total")
     assert normalized(got.collect()) == normalized(traffic.traffic_totals(spark, odd).collect())
+
+
+def test_batch_landing_during_compaction_is_not_lost(spark):
+    from rowmill.streaming.sinks import compact_changelog, write_batch
+
+    root = _fresh()
+    totals = lambda n: spark.createDataFrame([("13600000000", n)], "phone string, total long")
+    write_batch(totals(1), root, 0)
+    # A batch that is still being written has no success mark yet.
+    totals(99).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{root}/batch=1")
+    assert compact_changelog(spark, root, ["phone"]) == 0
+    assert [r["total"] for r in read_changelog(spark, root, ["phone"]).collect()] == [99]
