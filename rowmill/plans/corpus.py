@@ -7,15 +7,17 @@ punctuation, tabs and Unicode form are kept, and empty tokens are words.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowmill.operators.ordering import top_k
 from rowmill.operators.sketches import approx_distinct, frequent_items
 from rowmill.operators.text import field_count, line_tokens, tokenize, word_count
+from rowmill.session import materialize
 from rowmill.sources.tables import read_table
 
 TOP_WORDS = 20
+KEYWORDS = 5
 HEAVY_SHARE = 0.01
 
 
@@ -91,6 +93,21 @@ def approx_heavy_words(spark: SparkSession, table_dir: str, share: float = HEAVY
     return frequent_items(corpus_word_count(spark, table_dir), "cnt", share).select("word", "cnt")
 
 
+def file_keywords(spark: SparkSession, table_dir: str, k: int = KEYWORDS) -> DataFrame:
+    """The ``k`` words that set each file apart: frequent in the file, rare in the other files.
+
+    The counts and the file frequencies are stored before they are joined, so adaptive
+    execution can split a word that stands in nearly every file."""
+    files = corpus_lines(spark, table_dir).select(F.count_distinct("file_path")).scalar()
+    counts = materialize(word_count_per_file(spark, table_dir).where("word != ''"), "words_per_file")
+    spread = materialize(counts.groupBy("word").agg(F.count(F.lit(1)).alias("n")), "word_files")
+    weight = F.round(F.col("cnt") * F.log(files / F.col("n")), 6)
+    best = Window.partitionBy("file_path").orderBy(F.col("weight").desc(), F.col("word").asc())
+    weighted = counts.join(spread, "word").withColumn("weight", weight)
+    ranked = weighted.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return ranked.select("file_path", "rank", "word", "cnt", "weight")
+
+
 # --- DuckDB statements of the same results ----------------------------------
 
 _FIELDS_SPACE = (
@@ -119,7 +136,16 @@ SELECT rank::INTEGER AS rank, word, cnt FROM (
   FROM (SELECT word, count(*) AS cnt FROM tok WHERE word <> '' GROUP BY word)) WHERE rank <= {TOP_WORDS}
 """
 
-CORPUS_SUMMARY_SQL = CORPUS_TOKENS_SQL + """
+FILE_KEYWORDS_SQL = CORPUS_TOKENS_SQL + f"""
+, c AS (SELECT file_path, word, count(*) AS cnt FROM tok WHERE word <> '' GROUP BY 1, 2),
+w AS (SELECT *, round(cnt * ln((SELECT count(DISTINCT file_path) FROM corpus_lines)
+        / (count(*) OVER (PARTITION BY word))::DOUBLE), 6) AS weight FROM c)
+SELECT file_path, rank::INTEGER AS rank, word, cnt, weight FROM (
+  SELECT *, row_number() OVER (PARTITION BY file_path ORDER BY weight DESC, word) AS rank FROM w)
+WHERE rank <= {KEYWORDS}
+"""
+
+CORPUS_SUMMARY_SQL =CORPUS_TOKENS_SQL + """
 SELECT (SELECT count(DISTINCT file_path) FROM corpus_lines) AS files,
        (SELECT count(*) FROM corpus_lines) AS lines,
        (SELECT count(*) FROM corpus_lines WHERE line = '') AS empty_lines,

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from rowmill.plans import access, corpus, orders, traffic
+from rowmill.plans import access, corpus, orders, traffic, usage
 from tests.conftest import assert_same_rows, duck, odd_dir, table_dir
 
 CASES = [
@@ -54,6 +54,10 @@ CASES = [
     (access.access_route_counts, access.ROUTE_COUNTS_SQL),
     (access.access_field_profile, access.FIELD_PROFILE_SQL),
     (access.access_daily_route_counts, access.DAILY_ROUTE_COUNTS_SQL),
+    (corpus.file_keywords, corpus.FILE_KEYWORDS_SQL),
+    (usage.phone_top_hosts, usage.TOP_HOSTS_SQL),
+    (usage.traffic_sessions_job, usage.SESSIONS_SQL),
+    (usage.traffic_quota_job, usage.QUOTA_SQL),
 ]
 
 
