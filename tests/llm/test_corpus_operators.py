@@ -169,6 +169,7 @@ def test_near_copies_are_grouped(spark):
     base = prose(1, 200).split()
     near = [" ".join([*base[:i], "EDIT", *base[i + 1 :]]) for i in range(0, 200, 10)]
     docs = documents(spark, [" ".join(base).upper(), *near, prose(2, 200), "one two", "ONE two", None, "", ""])
-    got = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicate_groups(docs).collect()}
-    assert got == {**dict.fromkeys(range(21), 0), 21: 21, 22: 22, 23: 22, 24: 24, 25: 25, 26: 26}
+    for rule in (near_duplicates.SHORT_SHINGLES, near_duplicates.LONG_SHINGLES):
+        got = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicate_groups(docs, rule).collect()}
+        assert got == {**dict.fromkeys(range(21), 0), 21: 21, 22: 22, 23: 22, 24: 24, 25: 25, 26: 26}
     assert {r["doc_id"] for r in near_duplicates.keep_one_of_each(docs).collect()} == {0, 21, 22, 24, 25, 26}
