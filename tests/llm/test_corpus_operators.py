@@ -173,3 +173,21 @@ def test_near_copies_are_grouped(spark):
         got = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicate_groups(docs, rule).collect()}
         assert got == {**dict.fromkeys(range(21), 0), 21: 21, 22: 22, 23: 22, 24: 24, 25: 25, 26: 26}
     assert {r["doc_id"] for r in near_duplicates.keep_one_of_each(docs).collect()} == {0, 21, 22, 24, 25, 26}
+
+
+def test_no_link_is_lost_in_a_family_of_related_texts(spark):
+    rng = random.Random(5)
+    parts = [prose(100 + i, 12) for i in range(40)]
+    texts = [" ".join(parts[i] for i in sorted(rng.sample(range(40), 30))) for _ in range(600)]
+    texts += [f"{t} {prose(5000 + i, 8)}" for i, t in enumerate(texts[:60])]
+    rule = near_duplicates.SHORT_SHINGLES._replace(collections=4)
+    sets = [set(near_duplicates.shingle_set(t, rule.words).tolist()) for t in texts]
+    group = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if len(a & sets[j]) >= 0.85 * len(a | sets[j]) and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    assert all(group[600 + i] == group[i] for i in range(60)) and len(set(group)) > 300
+    got = near_duplicates.near_duplicate_groups(documents(spark, texts), rule).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == dict(enumerate(group))
