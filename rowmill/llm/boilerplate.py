@@ -7,7 +7,8 @@ from that site's pages and stay everywhere else.
 
 Pages of a site with equal lines count as one page, so a page that is stored many
 times does not turn its own text into boilerplate, and a line on fewer than
-``LEAST_PAGES`` pages is never dropped. Blank lines do not count and are kept.
+``LEAST_PAGES`` pages is never dropped. On sites with fewer than ``SMALL_SITE`` pages a
+line must be on more than ``SMALL_SITE_SHARE`` of them. Blank lines do not count and are kept.
 Pages without a site form a site of their own; null texts stay null.
 
 Lines travel as 64-bit hashes. At most ``lines per page / MAX_SHARE`` lines of a
@@ -23,7 +24,9 @@ from rowmill.session import materialize
 from rowmill.sources.tables import read_table
 
 MAX_SHARE = 0.1
-LEAST_PAGES = 10
+LEAST_PAGES = 3
+SMALL_SITE = 10
+SMALL_SITE_SHARE = 0.5
 
 _HIDDEN = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->"
 _BREAKS = (
@@ -62,7 +65,7 @@ def site_boilerplate(pages: DataFrame, max_share: float = MAX_SHARE, least_pages
     totals = counts.where(F.col("key").isNull()).select("site", F.col("pages").alias("total"))
     common = counts.where(F.col("key").isNotNull())
     found = common.join(totals, common["site"].eqNullSafe(totals["site"])).where(
-        F.col("pages") > F.col("total") * F.lit(max_share)
+        F.col("pages") > F.col("total") * F.when(F.col("total") < SMALL_SITE, max(max_share, SMALL_SITE_SHARE)).otherwise(max_share)
     )
     return materialize(found.groupBy(common["site"]).agg(F.collect_set("key").alias("common")), "boilerplate")
 
