@@ -112,12 +112,12 @@ def _failed(counts: Column) -> Column:
     return (counts["n_words"] < 10) | (F.lit(100) * counts["n_repeat_words"] > F.lit(20) * counts["n_words"])
 
 
-def mcd(x: np.ndarray, share: float = 0.75, tries: int = 8) -> tuple[np.ndarray, np.ndarray]:
+def mcd(x: np.ndarray, share: float = 0.5, tries: int = 8) -> tuple[np.ndarray, np.ndarray]:
     """Centre and covariance of the ``share`` of rows whose covariance has the least determinant.
 
     Starts from the rows nearest the medians and from ``tries`` small random
     subsets; each start is improved by keeping the nearest rows until they no
-    longer change. The covariance is scaled so that half the rows lie within
+    longer change. With half of the rows, junk may be any smaller part of them. The covariance is scaled so that half the rows lie within
     the distance expected of normal data.
     """
     n, p = x.shape
