@@ -1,15 +1,16 @@
 """License scan by diagonal voting.
 
-Every run of two words and every run of five words of a text is hashed and
+Every run of two words and every run of three words of a text is hashed and
 joined with the places where the same run stands in a license template. A hit at
 word ``i`` of the text and word ``j`` of the template votes for the diagonal
 ``i - j``: all hits of one unchanged copy share it. An inserted or
 missing word moves the rest of a copy to a neighbouring diagonal, so near
 diagonals of one template are merged into a span, and a span counts when its
-votes cover enough of the template.
+matching runs touch enough of the template's words. Notices of related licenses share
+most words, so of the notices found at one place only the one with most words there counts.
 
 Short names are matched exactly, through their two-word runs; notices are matched
-through five-word runs and need ``MIN_COVER`` of them. The templates are a fixed,
+through runs of ``NOTICE_RUN`` words that touch ``MIN_COVER`` of their words. The templates are a fixed,
 small table, so they are broadcast and the texts do not move.
 
 A null text counts as empty. Repeated rows are scanned each for itself.
@@ -26,6 +27,7 @@ from rowmill.sources.tables import read_table
 
 MIN_COVER = 0.8
 NEAR = 5
+NOTICE_RUN = 3
 
 # License names and the labels they stand for.
 NAMES = {
@@ -53,6 +55,8 @@ NOTICES = {
     "not distributed with this file, You can obtain one at": "mpl",
     "This work is licensed under a Creative Commons Attribution 4.0 International License": "cc-by",
     "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": "cc-by-sa",
+    "This work is licensed under a Creative Commons Attribution 3.0 Unported License": "cc-by",
+    "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License": "cc-by-sa",
     "This is free and unencumbered software released into the public domain": "unlicense",
 }
 
@@ -76,14 +80,14 @@ def run_hashes(words: Column, width: int) -> Column:
 
 
 def templates(spark: SparkSession, names: Mapping[str, str] = NAMES, notices: Mapping[str, str] = NOTICES) -> DataFrame:
-    """One row for each run of each template: ``run, template, label, is_name, width, at, runs``."""
+    """One row for each run of each template: ``run, template, label, is_name, size`` (words), ``template_at``."""
     rows = [(i, t, label, i < len(names)) for i, (t, label) in enumerate([*names.items(), *notices.items()])]
     words = spark.createDataFrame(rows, "template int, text string, label string, is_name boolean").select(
         "template", "label", "is_name", license_words(F.col("text")).alias("words")
     )
-    hashes = F.when(F.col("is_name"), run_hashes(F.col("words"), 2)).otherwise(run_hashes(F.col("words"), 5))
+    hashes = F.when(F.col("is_name"), run_hashes(F.col("words"), 2)).otherwise(run_hashes(F.col("words"), NOTICE_RUN))
     return words.select(
-        "template", "label", "is_name", F.size(hashes).alias("runs"), F.posexplode(hashes).alias("template_at", "run")
+        "template", "label", "is_name", F.size("words").alias("size"), F.posexplode(hashes).alias("template_at", "run")
     )
 
 
@@ -96,32 +100,39 @@ def license_spans(docs: DataFrame) -> DataFrame:
     words = docs.select(
         F.monotonically_increasing_id().alias("row"), "doc_id", license_words(F.col("text")).alias("words")
     )
-    pairs, fives = run_hashes(F.col("words"), 2), run_hashes(F.col("words"), 5)
+    pairs, longer = run_hashes(F.col("words"), 2), run_hashes(F.col("words"), NOTICE_RUN)
     # The first entry is null: it matches no template and keeps the document in the result.
     runs = words.select(
         "row",
         "doc_id",
         F.size("words").cast("long").alias("n_words"),
-        F.posexplode(F.concat(F.array(F.lit(None).cast("long")), pairs, fives)).alias("nth", "run"),
+        F.posexplode(F.concat(F.array(F.lit(None).cast("long")), pairs, longer)).alias("nth", "run"),
     )
     n_pairs = F.greatest(F.col("n_words") - 1, F.lit(0))
     at = F.when(F.col("nth") <= n_pairs, F.col("nth") - 1).otherwise(F.col("nth") - 1 - n_pairs)
     votes = (
         runs.join(F.broadcast(templates(docs.sparkSession)), "run", "left")
         .where(F.col("template").isNotNull() | (F.col("nth") == 0))
-        .groupBy("row", "doc_id", "n_words", "template", "label", "is_name", "runs", (at - F.col("template_at")).alias("diagonal"))
-        .agg(F.count(F.lit(1)).alias("votes"), F.min(at).alias("start"))
+        .groupBy("row", "doc_id", "n_words", "template", "label", "is_name", "size", (at - F.col("template_at")).alias("diagonal"))
+        .agg(F.collect_set("template_at").alias("votes"), F.min(at).alias("start"))
     )
     along = Window.partitionBy("row", "template").orderBy("diagonal")
     apart = F.col("diagonal") - F.lag("diagonal").over(along) > F.when(F.col("is_name"), 0).otherwise(NEAR)
-    cover = F.least(F.sum("votes") / F.first("runs"), F.lit(1.0))
+    width = F.when(F.col("is_name"), 2).otherwise(NOTICE_RUN)
+    touched = F.flatten(F.transform(F.flatten(F.collect_list("votes")), lambda i: F.sequence(i, i + width - 1)))
+    touched = F.size(F.array_distinct(touched))
+    standing = F.struct("touched", "cover")
+    here = Window.partitionBy("row", "is_name").orderBy("start").rangeBetween(-NEAR, NEAR)
     return (
         votes.withColumn("apart", F.when(apart, 1).otherwise(0))
         .withColumn("span", F.sum("apart").over(along))
-        .groupBy("row", "doc_id", "n_words", "template", "label", "is_name", "span")
-        .agg(F.min("start").alias("start"), cover.alias("cover"))
+        .groupBy("row", "doc_id", "n_words", "template", "label", "is_name", "size", "span")
+        .agg(F.min("start").alias("start"), touched.alias("touched"))
+        .withColumn("cover", F.col("touched") / F.col("size"))
         .where(F.col("template").isNull() | (F.col("cover") >= F.when(F.col("is_name"), 1.0).otherwise(MIN_COVER)))
-        .drop("span")
+        .withColumn("best", F.max(standing).over(here))
+        .where(F.col("template").isNull() | F.col("is_name") | (standing == F.col("best")))
+        .drop("span", "size", "touched", "best")
     )
 
 

@@ -147,7 +147,7 @@ def test_license_names_and_edited_notices_are_found(spark):
     texts = ["Under the MIT License, or CC-BY; mit license.", notice.replace("source and", "source code and"), "in the of", None]
     spans = [r for r in licenses.license_spans(documents(spark, texts)).collect() if r["template"] is not None]
     assert sorted((r["doc_id"], r["start"], r["label"]) for r in spans if r["is_name"]) == [(0, 2, "mit"), (0, 5, "cc-by"), (0, 7, "mit")]
-    assert {(r["doc_id"], r["label"]) for r in spans if not r["is_name"]} <= {(1, "bsd")}
+    assert {(r["doc_id"], r["label"]) for r in spans if not r["is_name"]} == {(1, "bsd")}
     whole = licenses.license_spans(documents(spark, [f"before {notice} after"])).where("not is_name").collect()
     assert [(r["start"], r["label"], r["cover"]) for r in whole] == [(1, "bsd", 1.0)]
 
