@@ -5,7 +5,8 @@ Every paragraph is hashed, a section is the hash of its paragraphs' hashes, and
 the root is the hash of the sections' hashes. Equal roots mean equal texts;
 where roots differ, following the differing branches leads to the edited
 paragraphs without reading the texts again. Paragraphs also keep the hashes of
-their clauses, so that texts of a single paragraph still have a graded likeness.
+their clauses, so that texts of a single paragraph still have a graded likeness. Long clauses are cut
+further after words chosen by their hash, so the cuts stay in place when other words change.
 
 A null text counts as empty. The tree of a text depends on nothing else, so
 repeated rows have equal trees.
@@ -20,6 +21,19 @@ from rowmill.sources.tables import read_table
 
 RANGE_ROWS = 256
 MAX_RANGES = 4096
+LONG_CLAUSE = 40
+
+_CLAUSE_END = r"[.,;:!?\n。，、；：！？．]\s*"
+# A word with the space before it; scripts written without spaces give single characters.
+_SPACELESS = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+_WORD = rf"\s*(?:[^\s{_SPACELESS}]{{1,16}}|\S)|\s+"
+
+
+def clause_pieces(clause: Column) -> Column:
+    """The clause, or if it is long its pieces, each ending in a word whose hash is a multiple of 4."""
+    words = F.regexp_extract_all(clause, F.lit(_WORD), F.lit(0))
+    marked = F.transform(words, lambda w: F.when(F.pmod(F.xxhash64(F.trim(w)), F.lit(4)) == 0, F.concat(w, F.lit("\n"))).otherwise(w))
+    return F.when(F.char_length(clause) > LONG_CLAUSE, F.split(F.array_join(marked, ""), "\n")).otherwise(F.array(clause))
 
 
 def merkle_tree(text: Column) -> Column:
@@ -27,7 +41,7 @@ def merkle_tree(text: Column) -> Column:
     paragraphs = lambda section: F.transform(F.split(section, "\n", -1), lambda p: F.sha2(p, 256))
     node = lambda hashes: F.struct(F.sha2(F.array_join(hashes, "|"), 256).alias("hash"), hashes.alias("paragraphs"))
     sections = F.transform(F.split(text, "\n\n", -1), lambda s: node(paragraphs(s)))
-    clauses = F.filter(F.split(text, r"[.,;:!?\n]\s*", -1), lambda c: c != "")
+    clauses = F.filter(F.flatten(F.transform(F.split(text, _CLAUSE_END, -1), clause_pieces)), lambda c: c != "")
     return F.struct(
         sections.alias("sections"), F.array_distinct(F.transform(clauses, lambda c: F.xxhash64(c))).alias("clauses")
     )
