@@ -52,6 +52,23 @@ def with_global_position(df: DataFrame, order: Sequence[Column], name: str = "po
     )
 
 
+def with_running_total(df: DataFrame, order: Sequence[Column], size: str, name: str = "before") -> DataFrame:
+    """Add ``name``: the sum of ``size`` over all rows that come before a row in the global ``order``.
+
+    Works as ``with_global_position`` does: a parallel range sort is stored once, sums run within each
+    task's rows, and one total for each task is carried on to the tasks after it.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    sorted_df = df.orderBy(*order).withColumn("_rid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    placed = sorted_df.withColumn("_part", F.shiftright(F.col("_rid"), _PART_SHIFT))
+    earlier = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
+    totals = placed.groupBy("_part").agg(F.sum(size).alias("_n"))
+    starts = totals.select("_part", F.coalesce(F.sum("_n").over(earlier(Window.orderBy("_part"))), F.lit(0)).alias("_start"))
+    within = F.coalesce(F.sum(size).over(earlier(Window.partitionBy("_part").orderBy("_rid"))), F.lit(0))
+    summed = placed.withColumn(name, within).join(F.broadcast(starts), "_part")
+    return summed.withColumn(name, F.col(name) + F.col("_start")).drop("_rid", "_part", "_start")
+
+
 def top_k(df: DataFrame, k: int, order: Sequence[Column], rank_name: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order`` with their 1-based rank.
 

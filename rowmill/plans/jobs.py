@@ -114,10 +114,28 @@ def valid_flows(lines: DataFrame) -> DataFrame:
     return distinct_lines(parsed.select(*key, "phone", "up", "down", "total"), key)
 
 
+def traffic_quarantine_job(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Bad lines of the stored traffic log written to a quarantine table; returns that table."""
+    out = fresh_dir(spark, "traffic_quarantine")
+    run_traffic_quarantine(traffic.traffic_log(spark, table_dir), out)
+    return spark.read.parquet(out)
+
+
+def split_traffic(lines: DataFrame, quarantine: str) -> DataFrame:
+    """Write every distinct bad line to ``quarantine`` and return the valid ones as ``valid_flows`` does.
+
+    The lines are read and parsed once; both parts come from the stored result, which keeps the text of bad lines only."""
+    key = line_key(lines)
+    bad = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
+    parsed = classify_traffic(lines).select(*key, "phone", "up", "down", "total", bad, "reason")
+    stored = materialize(distinct_lines(parsed, key), "parsed_traffic")
+    write_table(stored.where(F.col("reason").isNotNull()).select(*key, "line", "reason"), quarantine)
+    return stored.where(F.col("reason").isNull()).select(*key, "phone", "up", "down", "total")
+
+
 def run_traffic_totals(lines: DataFrame, out: str, quarantine: str) -> None:
     """Quarantine bad lines, then write ``phone TAB up TAB down TAB total`` sorted by phone."""
-    run_traffic_quarantine(lines, quarantine)
-    write_tsv(sort_by_key(flow_totals(valid_flows(lines)), "phone"), out)
+    write_tsv(sort_by_key(flow_totals(split_traffic(lines, quarantine)), "phone"), out)
 
 
 def traffic_totals_job(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -133,8 +151,7 @@ def run_traffic_totals_by_prefix(lines: DataFrame, out: str, quarantine: str) ->
 
     The heavy aggregation runs on all tasks; only the per-phone totals are
     placed into the five bucket tasks."""
-    run_traffic_quarantine(lines, quarantine)
-    totals = with_bucket(flow_totals(valid_flows(lines)))
+    totals = with_bucket(flow_totals(split_traffic(lines, quarantine)))
     write_bucketed(totals, out, key="phone", bucket_col="bucket", n=5, cols=["phone", "up", "down", "total"])
 
 
@@ -149,8 +166,7 @@ def traffic_totals_by_prefix_job(spark: SparkSession, table_dir: str) -> DataFra
 def run_traffic_sort(lines: DataFrame, out: str, quarantine: str) -> DataFrame:
     """Quarantine bad lines, then write every valid record heaviest first as ordered
     part files; returns the records with their global position ``pos``."""
-    run_traffic_quarantine(lines, quarantine)
-    records = valid_flows(lines).select("phone", "up", "down", "total")
+    records = split_traffic(lines, quarantine).select("phone", "up", "down", "total")
     positioned = with_global_position(records, traffic_order(), "pos")
     write_tsv(positioned, out, ["phone", "up", "down", "total"])
     return positioned.select("pos", "phone", "up", "down", "total")
@@ -163,6 +179,21 @@ def traffic_sort_job(spark: SparkSession, table_dir: str) -> DataFrame:
     return run_traffic_sort(traffic.traffic_log(spark, table_dir), f"{root}/sorted", f"{root}/quarantine")
 
 
+def run_traffic_folder(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Run the three traffic commands on a folder of text files, which is read once.
+
+    Below ``out``: ``totals`` (per phone, sorted), ``by_prefix`` (the same lines, one sorted output per phone prefix),
+    ``records`` (every valid record, heaviest first) and ``quarantine`` (bad lines with their file). Returns the
+    totals with their bucket."""
+    flows = split_traffic(read_positioned_lines(spark, folder), f"{out}/quarantine")
+    totals = materialize(with_bucket(flow_totals(flows)), "folder_totals")
+    columns = ["phone", "up", "down", "total"]
+    write_tsv(sort_by_key(totals, "phone"), f"{out}/totals", columns)
+    write_bucketed(totals, f"{out}/by_prefix", key="phone", bucket_col="bucket", n=5, cols=columns)
+    write_tsv(flows.orderBy(*traffic_order()), f"{out}/records", columns)
+    return read_totals(spark, f"{out}/by_prefix")
+
+
 def run_traffic_ingest(spark: SparkSession, folder: str, out: str, quarantine: str) -> DataFrame:
     """Load a folder of raw tab-separated traffic files into a typed table.
 
@@ -228,6 +259,13 @@ def run_order_quarantine(order_lines: DataFrame, out: str) -> None:
     write_table(distinct_lines(rejects, KEY), out)
 
 
+def order_quarantine_job(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Bad lines of the stored order log written to a quarantine table; returns that table."""
+    out = fresh_dir(spark, "order_quarantine")
+    run_order_quarantine(orders.order_log(spark, table_dir), out)
+    return spark.read.parquet(out)
+
+
 def _valid_orders(order_lines: DataFrame) -> DataFrame:
     parsed = classify_orders(order_lines).where("valid")
     return distinct_lines(parsed.select(*KEY, "id", "pid", "amount"), KEY)
@@ -283,14 +321,6 @@ def run_order_enrich_folder(
     return enriched
 
 
-def order_enrich_shuffle_job(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Orders enriched by a reduce-side join over the order and product line tables taken as one
-    folder."""
-    root = fresh_dir(spark, "order_enrich_shuffle")
-    folder = orders.order_log(spark, table_dir).unionByName(orders.product_dict(spark, table_dir))
-    return run_order_enrich_shuffle(folder, f"{root}/enriched", f"{root}/quarantine")
-
-
 def run_order_enrich_broadcast(
     spark: SparkSession,
     order_lines: DataFrame,
@@ -321,6 +351,24 @@ def order_enrich_broadcast_job(spark: SparkSession, table_dir: str) -> DataFrame
     )
 
 
+def run_order_enrich_text(spark: SparkSession, order_path: str, product_path: str, out: str, quarantine: str) -> DataFrame:
+    """Enrich the orders in the text files at ``order_path`` with the names in those at ``product_path``.
+
+    The last line with a product's id, by file name and then by place in the file, has its name. The names are sent whole to each
+    task after their size is measured. Bad order lines go to ``quarantine`` with their file; ``out`` gets
+    ``id TAB pname TAB amount``. Returns the enriched rows."""
+    classified = classify_orders(read_positioned_lines(spark, order_path))
+    text = F.when(~F.col("valid"), F.col("line")).alias("line")
+    parsed = materialize(classified.select("file", text, "id", "pid", "amount", "valid"), "parsed_orders")
+    write_table(parsed.where(~F.col("valid")).select("file", "line"), quarantine)
+    placed = read_positioned_lines(spark, product_path).withColumn("pos", F.struct("file", "pos"))
+    names = last_per_key(parse_products(placed).select("pid", "pname", "pos"), order="pos").select("pid", "pname")
+    joined = broadcast_lookup_join(parsed.where("valid").select("id", "pid", "amount"), materialize(names, "current_products"), "pid")
+    enriched = materialize(joined.select(*orders.ENRICHED), "enriched_orders")
+    write_tsv(enriched, out, ["id", "pname", "amount"])
+    return enriched
+
+
 def log_clean_then_route_job(spark: SparkSession, table_dir: str) -> DataFrame:
     """Clean the access log, then write the kept lines routed by keyword; returns the
     kept lines with their location and route."""

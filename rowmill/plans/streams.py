@@ -48,15 +48,6 @@ def traffic_hourly_stream(spark: SparkSession, table_dir: str) -> DataFrame:
     )
 
 
-def traffic_watermark_stream(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Hourly per-phone totals closed by the watermark over the streamed traffic log; returns the
-    closed hours."""
-    root = fresh_dir(spark, "traffic_watermark_stream")
-    lines = read_table_stream(spark, table_dir, "traffic_log")
-    run_to_end(sj.start_traffic_watermarked(lines, f"{root}/checkpoint", f"{root}/hourly"))
-    return spark.read.parquet(f"{root}/hourly")
-
-
 def traffic_dedup_stream(spark: SparkSession, table_dir: str) -> DataFrame:
     """The clean line table appended once per line as the traffic log streams in."""
     root = fresh_dir(spark, "traffic_dedup_stream")

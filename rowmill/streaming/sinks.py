@@ -28,8 +28,11 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch to ``<path>/batch=<id>``; a replay of the batch overwrites it."""
+    """Write one micro-batch to ``<path>/batch=<id>``; a replay of the batch overwrites it.
+
+    Once all of it is written, the batch is noted in ``<path>/_finished``."""
     df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+    df.sparkSession.range(batch_id, batch_id + 1, 1, 1).write.mode("overwrite").parquet(f"{path}/_finished/note={batch_id}")
 
 
 def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
@@ -40,20 +43,22 @@ def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def _latest_snapshot(spark: SparkSession, path: str) -> int | None:
-    """The last batch covered by the newest snapshot of a changelog, if any."""
+def _greatest(spark: SparkSession, folder: str, column: str) -> int | None:
+    """The greatest ``column`` of the table in ``folder``, if there is one."""
     try:
-        row = spark.read.parquet(f"{path}/_snapshots").agg(F.max("upto")).first()
+        return spark.read.parquet(folder).agg(F.max(column)).first()[0]
     except AnalysisException:
         return None
-    return None if row is None else row[0]
+
+
+def _latest_snapshot(spark: SparkSession, path: str) -> int | None:
+    """The last batch covered by the newest snapshot of a changelog, if any."""
+    return _greatest(spark, f"{path}/_snapshots", "upto")
 
 
 def _last_finished(spark: SparkSession, path: str) -> int | None:
-    """The last batch whose folder was written to its end."""
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/batch=*/_SUCCESS")
-    marks = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
-    return max((int(m.getPath().getParent().getName().split("=")[1]) for m in marks), default=None)
+    """The last batch that was written to its end."""
+    return _greatest(spark, f"{path}/_finished", "id")
 
 
 def _latest_rows(spark: SparkSession, path: str, keys: Sequence[str], last: int | None = None) -> DataFrame:

@@ -71,3 +71,41 @@ def test_order_enrich_jobs_write_null_for_misses(spark):
     assert misses > 0 and sum(1 for w in written if w.split("\t")[1] == "null") == misses
     assert len(written) == shuffled.count()
     assert spark.read.parquet(f"{root}/sbad").count() == orders.order_quarantine(spark, odd_dir()).count()
+
+
+def test_traffic_commands_on_a_text_folder(spark):
+    root = _out()
+    os.makedirs(f"{root}/in/day")
+    records = ["1\t13612345678\t10.0.0.1\t5\t7\t200", "2\t13612345678\t10.0.0.1\t5\t7\t200", "3\t15000000000\t10.0.0.2\t90\t1\t200", "broken"]
+    with open(f"{root}/in/day/a.log", "w", newline="") as f:
+        f.write("\r\n".join(records))
+    got = jobs.run_traffic_folder(spark, f"{root}/in", f"{root}/out")
+    assert {tuple(r) for r in got.collect()} == {("13612345678", 10, 14, 24, 0), ("15000000000", 90, 1, 91, 4)}
+    assert _parts(f"{root}/out/totals") == ["13612345678\t10\t14\t24", "15000000000\t90\t1\t91"]
+    assert _parts(f"{root}/out/records") == ["15000000000\t90\t1\t91", *["13612345678\t5\t7\t12"] * 2]
+    assert [(r["file"], r["line"]) for r in spark.read.parquet(f"{root}/out/quarantine").collect()] == [("day/a.log", "broken")]
+
+
+def test_traffic_log_is_scanned_once_per_job(spark, monkeypatch):
+    reads = []
+    parse = jobs.classify_traffic
+    monkeypatch.setattr(jobs, "classify_traffic", lambda lines: reads.append(1) or parse(lines))
+    jobs.traffic_totals_by_prefix_job(spark, odd_dir())
+    assert len(reads) == 1
+
+
+def test_orders_and_products_from_text_files(spark):
+    root = _out()
+    files = {
+        "orders/o.txt": "﻿1\tp1\t007\r\n2\tp2\t3\tcoupon\r\nbad\r\n3\tp9\t1\r\n",
+        "products/pd-0.txt": "﻿p1\told\r\np2\ttwo \r\n\r\n",
+        "products/pd-1.txt": "﻿p1\tnew\textra\r\n",
+    }
+    for name, text in files.items():
+        os.makedirs(os.path.dirname(f"{root}/{name}"), exist_ok=True)
+        with open(f"{root}/{name}", "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+    got = jobs.run_order_enrich_text(spark, f"{root}/orders", f"{root}/products", f"{root}/out", f"{root}/bad")
+    assert {(r["id"], r["pid"], r["pname"], r["amount"]) for r in got.collect()} == {("1", "p1", "new", 7), ("2", "p2", "two ", 3), ("3", "p9", None, 1)}
+    assert sorted(_parts(f"{root}/out")) == ["1\tnew\t7", "2\ttwo \t3", "3\tnull\t1"]
+    assert [tuple(r) for r in spark.read.parquet(f"{root}/bad").collect()] == [("o.txt", "bad")]

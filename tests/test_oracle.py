@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from rowmill.plans import access, corpus, orders, traffic, usage
+from rowmill.plans import access, corpus, jobs, orders, patterns, phrases, traffic, usage
 from tests.conftest import assert_same_rows, duck, odd_dir, table_dir
 
 CASES = [
@@ -58,6 +58,11 @@ CASES = [
     (usage.phone_top_hosts, usage.TOP_HOSTS_SQL),
     (usage.traffic_sessions_job, usage.SESSIONS_SQL),
     (usage.traffic_quota_job, usage.QUOTA_SQL),
+    (jobs.traffic_quarantine_job, traffic.TRAFFIC_QUARANTINE_SQL),
+    (jobs.order_quarantine_job, orders.ORDER_QUARANTINE_SQL),
+    (patterns.access_templates, patterns.TEMPLATES_SQL),
+    (patterns.hosts_in_access_lines, patterns.HOSTS_IN_LINES_SQL),
+    (phrases.phrase_search, phrases.PHRASE_PLACES_SQL),
 ]
 
 

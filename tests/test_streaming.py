@@ -150,7 +150,7 @@ def test_batch_landing_during_compaction_is_not_lost(spark):
     root = _fresh()
     totals = lambda n: spark.createDataFrame([("13600000000", n)], "phone string, total long")
     write_batch(totals(1), root, 0)
-    # A batch that is still being written has no success mark yet.
-    totals(99).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{root}/batch=1")
+    # A batch that is still being written is not noted as finished yet.
+    totals(99).write.parquet(f"{root}/batch=1")
     assert compact_changelog(spark, root, ["phone"]) == 0
     assert [r["total"] for r in read_changelog(spark, root, ["phone"]).collect()] == [99]
