@@ -12,8 +12,9 @@ Peers may hold any share of the corpus, so they are dealt into blocks of about
 estimates are averaged, so all documents count and no task holds more than a block.
 
 Null texts count as empty. Null languages and sources form groups of their own.
-Sources with fewer than ``LEAST_PEERS`` documents in a language are pooled; a
-pool that is still smaller gives no estimate, and its documents pass.
+Sources with fewer than ``LEAST_PEERS`` sound documents in a language are pooled. A pool of fewer than ``FEWEST`` is judged
+by an estimate over the documents of all languages. Only a corpus of fewer than ``FEWEST`` sound documents has no estimate
+at all; its documents pass. Repeated rows count each, and all of them pass or fail together.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ from rowmill.sources.tables import read_table
 
 BLOCK_ROWS = 1000
 LEAST_PEERS = 50
+FEWEST = 14
+EVERYONE = "[]"
 MAX_DISTANCE = 7.0
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper", "n_marks")
@@ -83,16 +86,6 @@ def _counts(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame([text_counts(t) for t in batch], columns=COUNTS)
 
 
-def profile(docs: DataFrame) -> DataFrame:
-    """``record`` (the whole input row), ``lang``, ``source`` and ``counts`` of every document."""
-    return docs.select(
-        F.struct("*").alias("record"),
-        F.col("lang").cast("string").alias("lang"),
-        F.col("source").cast("string").alias("source"),
-        _counts(F.col("text")).alias("counts"),
-    )
-
-
 def _statistics(counts: Column) -> list[Column]:
     """Mean word length and rates per word, drawn towards a usual text by 50 words so
     that short texts do not scatter; square roots even out the spread of the rates."""
@@ -153,7 +146,7 @@ def mcd(x: np.ndarray, share: float = 0.5, tries: int = 8) -> tuple[np.ndarray,
 
 def _block_estimate(block: pd.DataFrame) -> pd.DataFrame:
     centre, cov = mcd(np.array(block["x"].tolist()))
-    return pd.DataFrame({"lang": [block["lang"].iloc[0]], "pool": [block["pool"].iloc[0]], "model": [[*centre, *cov.ravel()]]})
+    return pd.DataFrame({"pool": [block["pool"].iloc[0]], "model": [[*centre, *cov.ravel()]]})
 
 
 @F.pandas_udf(T.ArrayType(T.DoubleType()))
@@ -183,29 +176,29 @@ def fit_peers(profiles: DataFrame) -> DataFrame:
     p = len(_FLOORS)
     sound = profiles.where(~_failed(F.col("counts")))
     sizes = profiles.groupBy("lang", "source").agg(F.count_if(~_failed(F.col("counts"))).alias("n"))
-    pools = sizes.withColumn("pool", F.when(F.col("n") >= LEAST_PEERS, F.col("source")))
-    totals = pools.groupBy("lang", "pool").agg(F.sum("n").alias("peers"))
+    small = F.when(F.col("n") < LEAST_PEERS, F.col("n")).otherwise(0)
+    in_language = sizes.groupBy("lang").agg(F.sum(small).alias("rest"))
+    own = F.when(F.col("n") >= LEAST_PEERS, F.to_json(F.array("lang", "source"))).when(F.col("rest") >= FEWEST, F.to_json(F.array("lang")))
     pools = materialize(
-        _matched(pools, totals, "lang", "pool").where(F.col("peers") >= LEAST_PEERS), "quality_pools"
+        _matched(sizes, in_language, "lang").select("lang", "source", "n", F.coalesce(own, F.lit(EVERYONE)).alias("pool")), "quality_pools"
     )
+    # Everyone is a member of the last pool, if any documents need it.
+    needed = not pools.where(F.col("pool") == EVERYONE).isEmpty()
+    member_of = F.array_distinct(F.array("pool", F.lit(EVERYONE))) if needed else F.array("pool")
+    members = pools.select("lang", "source", "n", F.explode(member_of).alias("pool"))
+    peers = materialize(members.groupBy("pool").agg(F.sum("n").alias("peers")).where(F.col("peers") >= FEWEST), "quality_peers")
     blocks = (
-        _matched(sound, pools, "lang", "source")
+        _matched(sound, members.join(peers, "pool").drop("n"), "lang", "source")
         .select(
-            "lang",
             "pool",
             F.pmod(F.col("row"), F.ceil(F.col("peers") / F.lit(BLOCK_ROWS))).alias("block"),
             F.array(*_statistics(F.col("counts"))).alias("x"),
         )
-        .groupBy("lang", "pool", "block")
-        .applyInPandas(_block_estimate, "lang string, pool string, model array<double>")
-    )
-    models = blocks.groupBy("lang", "pool").agg(
-        F.array(*[F.avg(F.col("model")[i]) for i in range(p + p * p)]).alias("mean")
-    )
-    return materialize(
-        _matched(pools, models, "lang", "pool").select("lang", "source", _whitened(F.col("mean")).alias("model")),
-        "quality_models",
+        .groupBy("pool", "block")
+        .applyInPandas(_block_estimate, "pool string, model array<double>")
     )
+    models = blocks.groupBy("pool").agg(F.array(*[F.avg(F.col("model")[i]) for i in range(p + p * p)]).alias("mean"))
+    return materialize(pools.join(models, "pool").select("lang", "source", _whitened(F.col("mean")).alias("model")), "quality_models")
 
 
 def judge(profiles: DataFrame, models: DataFrame) -> DataFrame:
@@ -227,24 +220,27 @@ def judge(profiles: DataFrame, models: DataFrame) -> DataFrame:
 
 
 def _stored_profiles(docs: DataFrame) -> DataFrame:
-    narrow = docs.select("doc_id", "text", "lang", "source")
-    return materialize(
-        profile(narrow).select(
-            F.monotonically_increasing_id().alias("row"), F.col("record.doc_id").alias("doc_id"), "lang", "source", "counts"
-        ),
-        "quality_profiles",
-    )
+    """``row, doc_id, lang, source, counts`` and ``digest`` (a hash of the text) of every document; texts are counted once."""
+    named = [F.col(c).cast("string").alias(c) for c in ("lang", "source")]
+    counted = docs.select("doc_id", *named, F.xxhash64("text").alias("digest"), _counts(F.col("text")).alias("counts"))
+    return materialize(counted.withColumn("row", F.monotonically_increasing_id()), "quality_profiles")
 
 
 def keep_sound(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` (``text``, ``lang``, ``source`` and any others) that pass, unchanged."""
-    models = fit_peers(_stored_profiles(docs))
-    return judge(profile(docs), models).where("kept").select("record.*")
+    """The rows of ``docs`` (``doc_id, text, lang, source`` and any others) that pass, unchanged.
+
+    The verdicts are joined back by id, text, language and source, so whole rows never pass through Python.
+    """
+    profiles = _stored_profiles(docs)
+    judged = judge(profiles, fit_peers(profiles)).where(~F.col("kept"))
+    keys = ["doc_id", "lang", "source", "digest"]
+    rejected = materialize(judged.select(*[F.col(k).alias(f"_rejected_{k}") for k in keys]).distinct(), "rejected_documents")
+    own = {k: docs[k].cast("string") for k in ("lang", "source")} | {"doc_id": docs["doc_id"], "digest": F.xxhash64(docs["text"])}
+    return docs.join(rejected, [own[k].eqNullSafe(F.col(f"_rejected_{k}")) for k in keys], "left_anti")
 
 
 def quality_report(spark: SparkSession, table_dir: str) -> DataFrame:
     """Counts and verdict for every document, to see what the rules would reject and why."""
     profiles = _stored_profiles(read_table(spark, table_dir, "documents"))
-    return judge(profiles, fit_peers(profiles)).select(
-        "doc_id", *[F.col("counts")[c].alias(c) for c in COUNTS], "distance", "base_failed", "kept"
-    )
+    counts = [F.col("counts")[c].alias(c) for c in COUNTS]
+    return judge(profiles, fit_peers(profiles)).select("doc_id", *counts[:5], "base_failed", "kept", *counts[5:], "distance")
