@@ -191,3 +191,20 @@ def test_no_link_is_lost_in_a_family_of_related_texts(spark):
     assert all(group[600 + i] == group[i] for i in range(60)) and len(set(group)) > 300
     got = near_duplicates.near_duplicate_groups(documents(spark, texts), rule).collect()
     assert {r["doc_id"]: r["component_id"] for r in got} == dict(enumerate(group))
+
+
+def test_large_ids_stay_exact_beside_missing_ones(spark):
+    rows = [(2**60 + 1, prose(1)), (2**60 + 3, prose(1)), (None, prose(1)), (2**60 + 5, prose(2))]
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), near_duplicates.LONG_SHINGLES)
+    assert {(r["doc_id"], r["component_id"]) for r in got.collect()} == {
+        (2**60 + 1, 2**60 + 1), (2**60 + 3, 2**60 + 1), (None, None), (2**60 + 5, 2**60 + 5)
+    }
+
+
+def test_sketches_never_overstate_a_difference():
+    rng = np.random.default_rng(1)
+    for n, m, shared in [(5, 5, 5), (50, 700, 40), (3000, 2900, 2500), (1, 4000, 1), (9000, 9000, 0)]:
+        values = rng.integers(0, 2**63, n + m - shared, dtype=np.uint64)
+        a, b = np.sort(values[:n]), np.sort(values[n - shared :])
+        differing = near_duplicates.differing_bits(near_duplicates.fine_sketch(a), near_duplicates.fine_sketch(b))
+        assert differing <= n + m - 2 * shared
