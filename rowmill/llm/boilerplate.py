@@ -2,13 +2,15 @@
 
 A line that a large part of a site's pages share is boilerplate: navigation,
 banners, footers. For each site, the pages that contain a line are counted and
-divided by the site's number of pages. Lines above ``MAX_SHARE`` are dropped
-from that site's pages and stay everywhere else.
+divided by the site's number of pages. A line is dropped from that site's pages when
+the lower confidence bound of this share exceeds ``MAX_SHARE``, and stays everywhere else.
+The bound is one rule for sites of every size: the fewer pages a site has, the larger the
+share of them that must agree (3 of 6, 4 of 10, 20 of 100), without a jump at any size.
 
 Pages of a site with equal lines count as one page, so a page that is stored many
 times does not turn its own text into boilerplate, and a line on fewer than
-``LEAST_PAGES`` pages is never dropped. On sites with fewer than ``SMALL_SITE`` pages a
-line must be on more than ``SMALL_SITE_SHARE`` of them. Blank lines do not count and are kept.
+``LEAST_PAGES`` pages is never dropped, since two pages may share their text by chance.
+Blank lines do not count and are kept.
 Pages without a site form a site of their own; null texts stay null.
 
 Lines travel as 64-bit hashes. At most ``lines per page / MAX_SHARE`` lines of a
@@ -25,8 +27,10 @@ from rowmill.sources.tables import read_table
 
 MAX_SHARE = 0.1
 LEAST_PAGES = 3
-SMALL_SITE = 10
-SMALL_SITE_SHARE = 0.5
+# A source gathers many sites, so the boilerplate of each is a smaller part of its documents.
+SOURCE_SHARE = 0.05
+# Standard errors between the measured share and its lower bound.
+CERTAINTY = 3.0
 
 _HIDDEN = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->"
 _BREAKS = (
@@ -46,6 +50,13 @@ def _line_key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
+def least_share(count: Column, total: Column, certainty: float = CERTAINTY) -> Column:
+    """The lower bound of a share measured as ``count`` of ``total`` (Wilson's score interval)."""
+    share, square = count / total, F.lit(certainty**2)
+    spread = F.lit(certainty) * F.sqrt(share * (1 - share) / total + square / (4 * total * total))
+    return (share + square / (2 * total) - spread) / (1 + square / total)
+
+
 def site_boilerplate(pages: DataFrame, max_share: float = MAX_SHARE, least_pages: int = LEAST_PAGES) -> DataFrame:
     """``site, common``: the hashes of the lines that exceed the ratio on each site.
 
@@ -65,7 +76,7 @@ def site_boilerplate(pages: DataFrame, max_share: float = MAX_SHARE, least_pages
     totals = counts.where(F.col("key").isNull()).select("site", F.col("pages").alias("total"))
     common = counts.where(F.col("key").isNotNull())
     found = common.join(totals, common["site"].eqNullSafe(totals["site"])).where(
-        F.col("pages") > F.col("total") * F.when(F.col("total") < SMALL_SITE, max(max_share, SMALL_SITE_SHARE)).otherwise(max_share)
+        least_share(F.col("pages").cast("double"), F.col("total").cast("double")) > max_share
     )
     return materialize(found.groupBy(common["site"]).agg(F.collect_set("key").alias("common")), "boilerplate")
 
@@ -85,10 +96,10 @@ def drop_boilerplate(pages: DataFrame, boilerplate: DataFrame) -> DataFrame:
     )
 
 
-def drop_common_lines(docs: DataFrame) -> DataFrame:
+def drop_common_lines(docs: DataFrame, max_share: float = SOURCE_SHARE) -> DataFrame:
     """``docs`` without the boilerplate lines of their ``source``; ``n_chars`` follows the text."""
     pages = docs.select(F.struct("*").alias("record"), F.col("source").cast("string").alias("site"), "text")
-    cleaned = drop_boilerplate(pages, site_boilerplate(pages.select("site", "text")))
+    cleaned = drop_boilerplate(pages, site_boilerplate(pages.select("site", "text"), max_share))
     changed = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
     return cleaned.select(
         *[changed[c].alias(c) if c in changed else F.col("record")[c].alias(c) for c in docs.columns]

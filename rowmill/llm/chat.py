@@ -134,7 +134,7 @@ def _edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 "part": [part],
                 "place": [place],
                 "only": [n == 1],
-                "conv": [None if pd.isna(conv) else str(conv)],
+                "conv": [conv],
                 "turns": [len(turns)],
                 "costs": [sum(path_costs(_roles(turns)), [])],
             }
@@ -194,6 +194,8 @@ def repair_conversations(turns: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(turns.sparkSession)
     columns = turns.select("conv_id", "turn", F.lower(F.trim("role")).alias("role"), "text").distinct()
     ordered = columns.orderBy("conv_id", F.col("turn").asc_nulls_last(), "role", "text").checkpoint()
+    # Numbers travel as text: pandas would turn whole numbers beside nulls into floats, which do not hold every id.
+    ordered = ordered.withColumns({c: F.col(c).cast("string") for c in ("conv_id", "turn")})
     edges = ordered.select("conv_id", "role").mapInPandas(
         _edges, "part int, place int, only boolean, conv string, turns long, costs array<double>"
     )
@@ -231,9 +233,8 @@ def repair_conversations(turns: DataFrame) -> DataFrame:
     kind = dict(columns.dtypes)
     return ordered.mapInPandas(
         finish,
-        f"conv_id {kind['conv_id']}, place long, turn {kind['turn']}, role string, new_role string, repair string, "
-        "cost double, piece string",
-    )
+        "conv_id string, place long, turn string, role string, new_role string, repair string, cost double, piece string",
+    ).withColumns({c: F.col(c).cast(kind[c]) for c in ("conv_id", "turn")})
 
 
 def chat_turns(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -156,9 +156,12 @@ def token_pieces(docs: DataFrame, path: str, window: int = WINDOW, end_id: int =
                     seen[kind] += 1
             yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "doc_tokens", "ids", "class", "part", "nth"])
 
-    kind = dict(docs.dtypes)["doc_id"]
-    schema = f"doc_id {kind}, start long, length long, doc_tokens long, ids binary, class int, part int, nth long"
-    return materialize(docs.select("doc_id", "text").mapInPandas(cut, schema), "token_pieces")
+    # Ids travel as text: pandas would turn whole numbers beside nulls into floats, which do not hold every id.
+    named = docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text")
+    schema = "doc_id string, start long, length long, doc_tokens long, ids binary, class int, part int, nth long"
+    return materialize(
+        named.mapInPandas(cut, schema).withColumn("doc_id", F.col("doc_id").cast(dict(docs.dtypes)["doc_id"])), "token_pieces"
+    )
 
 
 def pack(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -195,4 +198,6 @@ def pack_documents(docs: DataFrame, path: str | None = None) -> DataFrame:
 def packing_report(spark: SparkSession, table_dir: str) -> DataFrame:
     """Where every piece of every document lies in the packed sequences, with a checksum of its ids."""
     pieces = token_pieces(read_table(spark, table_dir, "documents"), tokenizer_path())
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )

@@ -87,10 +87,9 @@ def write_store(docs: DataFrame, root: str, path: str, end_id: int = END_ID) ->
             return pd.DataFrame([columns], columns=["part", "dictionary", "doc_ids", "offsets", "counts", "starts", "frames"])
 
         for batch in batches:
-            known = batch["doc_id"].notna()
-            for doc_id, has_id, text in zip(batch["doc_id"], known, batch["text"]):
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 data = encoder.encode(text) + end
-                ids.append(int(doc_id) if has_id else None)
+                ids.append(None if doc_id is None else int(doc_id))
                 counts.append(len(data) // 4)
                 starts.append(before)
                 frames.append(compressor.compress(data))
@@ -103,7 +102,9 @@ def write_store(docs: DataFrame, root: str, path: str, end_id: int = END_ID) ->
             yield block()
 
     ordered = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInPandas(blocks, _BLOCKS).write.option("compression", "none").parquet(f"{root}/blocks")
+    # Ids travel as text: pandas would turn whole numbers beside nulls into floats, which do not hold every id.
+    named = ordered.select(F.col("doc_id").cast("string").alias("doc_id"), "text")
+    named.mapInPandas(blocks, _BLOCKS).write.option("compression", "none").parquet(f"{root}/blocks")
 
 
 def read_store(spark: SparkSession, root: str, doc_ids: list[int] | None = None) -> DataFrame:
@@ -115,10 +116,10 @@ def read_store(spark: SparkSession, root: str, doc_ids: list[int] | None = None)
     dictionary = bytes(dictionary)
     if hashlib.sha256(dictionary).hexdigest() != name:
         raise ValueError(f"the dictionary of {root} does not match its hash")
-    wanted = None if doc_ids is None else set(doc_ids)
+    wanted = None if doc_ids is None else set(map(str, doc_ids))
     blocks = spark.read.parquet(f"{root}/blocks")
     if wanted is not None:
-        blocks = blocks.where(F.arrays_overlap("doc_ids", F.array(*map(F.lit, sorted(wanted))).cast("array<long>")))
+        blocks = blocks.where(F.arrays_overlap("doc_ids", F.array(*map(F.lit, sorted(set(doc_ids)))).cast("array<long>")))
 
     def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         reader = zstandard.ZstdDecompressor(dict_data=_shared(dictionary))
@@ -128,21 +129,23 @@ def read_store(spark: SparkSession, root: str, doc_ids: list[int] | None = None)
                     raise ValueError(f"a block was written with the dictionary {row.dictionary}, not {name}")
                 ends = [*row.offsets[1:], len(row.frames)]
                 found = [
-                    (row.part, None if doc_id != doc_id else doc_id, start, reader.decompress(row.frames[begin:end]))
+                    (row.part, doc_id, start, reader.decompress(row.frames[begin:end]))
                     for doc_id, start, begin, end in zip(row.doc_ids, row.starts, row.offsets, ends)
                     if wanted is None or doc_id in wanted
                 ]
-                ids = pd.array([f[1] for f in found], dtype="Int64")
-                yield pd.DataFrame({"part": [f[0] for f in found], "doc_id": ids, "start": [f[2] for f in found], "ids": [f[3] for f in found]})
+                yield pd.DataFrame(found, columns=["part", "doc_id", "start", "ids"])
 
     totals = spark.read.parquet(f"{root}/blocks").groupBy("part").agg(
         F.max(F.element_at("starts", -1) + F.element_at("counts", -1)).alias("ids_in_part")
     )
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = totals.select("part", F.coalesce(F.sum("ids_in_part").over(earlier), F.lit(0)).alias("before"))
-    documents = blocks.mapInPandas(unpack, "part int, doc_id long, start long, ids binary")
+    named = blocks.withColumn("doc_ids", F.col("doc_ids").cast("array<string>"))
+    documents = named.mapInPandas(unpack, "part int, doc_id string, start long, ids binary")
     # One row for each task that wrote the store.
-    return documents.join(F.broadcast(parts), "part").select("doc_id", (F.col("start") + F.col("before")).alias("start"), "ids")
+    return documents.join(F.broadcast(parts), "part").select(
+        F.col("doc_id").cast("long").alias("doc_id"), (F.col("start") + F.col("before")).alias("start"), "ids"
+    )
 
 
 def store_report(spark: SparkSession, table_dir: str) -> DataFrame:
