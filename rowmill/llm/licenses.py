@@ -9,7 +9,8 @@ diagonals of one template are merged into a span, and a span counts when its
 matching runs touch enough of the template's words. Notices of related licenses share
 most words, so of the notices found at one place only the one with most words there counts.
 
-Short names are matched exactly, through their two-word runs; notices are matched
+Short names and their variants, which add a version or a condition, are matched exactly, through
+their two-word runs; of the variants that begin at one word only the longest counts. Notices are matched
 through runs of ``NOTICE_RUN`` words that touch ``MIN_COVER`` of their words. The templates are a fixed,
 small table, so they are broadcast and the texts do not move.
 
@@ -37,6 +38,27 @@ NAMES = {
     "mit license": "mit",
 }
 
+# Names with a version or further conditions, as short grant lines give them.
+VARIANTS = {
+    "gnu general public license version 2": "gpl-2",
+    "gnu general public license version 3": "gpl-3",
+    "gnu general public license v2": "gpl-2",
+    "gnu general public license v3": "gpl-3",
+    "gnu lesser general public license": "lgpl",
+    "gnu affero general public license": "agpl",
+    "apache license version 2 0": "apache-2.0",
+    "apache license 2 0": "apache-2.0",
+    "mozilla public license": "mpl",
+    "bsd 2 clause": "bsd",
+    "bsd 3 clause": "bsd",
+    "cc by sa": "cc-by-sa",
+    "cc by nd": "cc-by-nd",
+    "cc by nc": "cc-by-nc",
+    "cc by nc sa": "cc-by-nc-sa",
+    "cc by nc nd": "cc-by-nc-nd",
+    "cc0 1 0": "cc0",
+}
+
 # Opening words of the usual notices and their labels.
 NOTICES = {
     "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
@@ -79,15 +101,21 @@ def run_hashes(words: Column, width: int) -> Column:
     return F.when(F.size(words) >= width, hashes).otherwise(F.array().cast("array<long>"))
 
 
-def templates(spark: SparkSession, names: Mapping[str, str] = NAMES, notices: Mapping[str, str] = NOTICES) -> DataFrame:
-    """One row for each run of each template: ``run, template, label, is_name, size`` (words), ``template_at``."""
-    rows = [(i, t, label, i < len(names)) for i, (t, label) in enumerate([*names.items(), *notices.items()])]
-    words = spark.createDataFrame(rows, "template int, text string, label string, is_name boolean").select(
-        "template", "label", "is_name", license_words(F.col("text")).alias("words")
+def templates(
+    spark: SparkSession,
+    names: Mapping[str, str] = NAMES,
+    variants: Mapping[str, str] = VARIANTS,
+    notices: Mapping[str, str] = NOTICES,
+) -> DataFrame:
+    """One row for each run of each template: ``run, template, label, kind, size`` (words), ``template_at``."""
+    given = [(t, label, kind) for kind, of in (("name", names), ("variant", variants), ("notice", notices)) for t, label in of.items()]
+    rows = [(i, *template) for i, template in enumerate(given)]
+    words = spark.createDataFrame(rows, "template int, text string, label string, kind string").select(
+        "template", "label", "kind", license_words(F.col("text")).alias("words")
     )
-    hashes = F.when(F.col("is_name"), run_hashes(F.col("words"), 2)).otherwise(run_hashes(F.col("words"), NOTICE_RUN))
+    hashes = F.when(F.col("kind") != "notice", run_hashes(F.col("words"), 2)).otherwise(run_hashes(F.col("words"), NOTICE_RUN))
     return words.select(
-        "template", "label", "is_name", F.size("words").alias("size"), F.posexplode(hashes).alias("template_at", "run")
+        "template", "label", "kind", F.size("words").alias("size"), F.posexplode(hashes).alias("template_at", "run")
     )
 
 
@@ -95,7 +123,7 @@ def license_spans(docs: DataFrame) -> DataFrame:
     """One row for each license span, and one without a template for every row of ``docs``.
 
     Columns: ``row`` (an id for the input row), ``doc_id, n_words, template, label,
-    is_name, start`` (first word of the span) and ``cover``.
+    kind, is_name, start`` (first word of the span) and ``cover``.
     """
     words = docs.select(
         F.monotonically_increasing_id().alias("row"), "doc_id", license_words(F.col("text")).alias("words")
@@ -113,26 +141,31 @@ def license_spans(docs: DataFrame) -> DataFrame:
     votes = (
         runs.join(F.broadcast(templates(docs.sparkSession)), "run", "left")
         .where(F.col("template").isNotNull() | (F.col("nth") == 0))
-        .groupBy("row", "doc_id", "n_words", "template", "label", "is_name", "size", (at - F.col("template_at")).alias("diagonal"))
+        .groupBy("row", "doc_id", "n_words", "template", "label", "kind", "size", (at - F.col("template_at")).alias("diagonal"))
         .agg(F.collect_set("template_at").alias("votes"), F.min(at).alias("start"))
     )
+    exact = F.col("kind") != "notice"
     along = Window.partitionBy("row", "template").orderBy("diagonal")
-    apart = F.col("diagonal") - F.lag("diagonal").over(along) > F.when(F.col("is_name"), 0).otherwise(NEAR)
-    width = F.when(F.col("is_name"), 2).otherwise(NOTICE_RUN)
+    apart = F.col("diagonal") - F.lag("diagonal").over(along) > F.when(exact, 0).otherwise(NEAR)
+    width = F.when(exact, 2).otherwise(NOTICE_RUN)
     touched = F.flatten(F.transform(F.flatten(F.collect_list("votes")), lambda i: F.sequence(i, i + width - 1)))
     touched = F.size(F.array_distinct(touched))
     standing = F.struct("touched", "cover")
-    here = Window.partitionBy("row", "is_name").orderBy("start").rangeBetween(-NEAR, NEAR)
+    here = Window.partitionBy("row", "kind").orderBy("start").rangeBetween(-NEAR, NEAR)
+    longest = F.max("size").over(Window.partitionBy("row", "kind", "start"))
+    chosen = F.when(F.col("kind") == "variant", F.col("size") == F.col("longest")).otherwise(standing == F.col("best"))
     return (
         votes.withColumn("apart", F.when(apart, 1).otherwise(0))
         .withColumn("span", F.sum("apart").over(along))
-        .groupBy("row", "doc_id", "n_words", "template", "label", "is_name", "size", "span")
+        .groupBy("row", "doc_id", "n_words", "template", "label", "kind", "size", "span")
         .agg(F.min("start").alias("start"), touched.alias("touched"))
         .withColumn("cover", F.col("touched") / F.col("size"))
-        .where(F.col("template").isNull() | (F.col("cover") >= F.when(F.col("is_name"), 1.0).otherwise(MIN_COVER)))
+        .where(F.col("template").isNull() | (F.col("cover") >= F.when(exact, 1.0).otherwise(MIN_COVER)))
         .withColumn("best", F.max(standing).over(here))
-        .where(F.col("template").isNull() | F.col("is_name") | (standing == F.col("best")))
-        .drop("span", "size", "touched", "best")
+        .withColumn("longest", longest)
+        .withColumn("is_name", F.col("kind") == "name")
+        .where(F.col("template").isNull() | F.col("is_name") | chosen)
+        .drop("span", "size", "touched", "best", "longest")
     )
 
 

@@ -130,8 +130,9 @@ def shard_documents(spark: SparkSession, table_dir: str, shards: int = 8) -> Dat
         "slot_records",
     )
     root = fresh_dir(spark, "slot_map")
-    store_map(spark, root, 1, edit_map({}, slot_loads(records), shards))
-    return place(records, read_map(spark, root, 1)).select(
+    # The first version deals the slots out evenly; the second moves slots until the bytes are even.
+    store_map(spark, root, 1, {slot: slot % shards for slot in range(SLOTS)})
+    return place(records, read_map(spark, root, rebalance(spark, root, records, shards))).select(
         "doc_id",
         "size",
         "text_crc32",
