@@ -20,12 +20,12 @@ def read_table_stream(
     name: str,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Table ``name`` of ``table_dir`` as a file stream of Parquet files."""
-    schema = read_table(spark, table_dir, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """Table ``name`` of ``table_dir``, a single Parquet file or a folder of them, as a file stream."""
+    reader = spark.readStream.schema(read_table(spark, table_dir, name).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(table_dir)
+    # A stream refuses the plain path of a single file, but takes a pattern that matches a file or a folder.
+    return reader.parquet(f"{table_dir.rstrip('/')}/{{{name}}}.parquet")
 
 
 def traffic_totals_stream(spark: SparkSession, table_dir: str) -> DataFrame:
