@@ -12,6 +12,7 @@ from tests.conftest import normalized
 
 CASES = {
     "log_clean": (streams.log_clean_stream, access.cleaned_lines),
+    "log_route": (streams.log_route_stream, access.routed_lines),
 }
 
 
