@@ -7,13 +7,14 @@ import tempfile
 
 import pytest
 
-from rowmill.plans import access, orders, streams
+from rowmill.plans import access, orders, streams, traffic
 from tests.conftest import normalized
 
 CASES = {
     "log_clean": (streams.log_clean_stream, access.cleaned_lines),
     "log_route": (streams.log_route_stream, access.routed_lines),
     "order_enrich": (streams.order_enrich_stream, orders.order_enrich_broadcast),
+    "traffic_dedup": (streams.traffic_dedup_stream, traffic.traffic_log),
 }
 
 
