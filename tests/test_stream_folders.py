@@ -15,6 +15,7 @@ CASES = {
     "log_route": (streams.log_route_stream, access.routed_lines),
     "order_enrich": (streams.order_enrich_stream, orders.order_enrich_broadcast),
     "traffic_dedup": (streams.traffic_dedup_stream, traffic.traffic_log),
+    "traffic_hourly": (streams.traffic_hourly_stream, traffic.traffic_hourly_totals),
 }
 
 
