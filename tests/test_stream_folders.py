@@ -16,6 +16,7 @@ CASES = {
     "order_enrich": (streams.order_enrich_stream, orders.order_enrich_broadcast),
     "traffic_dedup": (streams.traffic_dedup_stream, traffic.traffic_log),
     "traffic_hourly": (streams.traffic_hourly_stream, traffic.traffic_hourly_totals),
+    "traffic_totals": (streams.traffic_totals_stream, traffic.traffic_totals),
 }
 
 
