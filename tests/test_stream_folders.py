@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from rowmill.plans import access, orders, streams, traffic
+from rowmill.plans import access, corpus, orders, streams, traffic
 from tests.conftest import normalized
 
 CASES = {
@@ -17,6 +17,7 @@ CASES = {
     "traffic_dedup": (streams.traffic_dedup_stream, traffic.traffic_log),
     "traffic_hourly": (streams.traffic_hourly_stream, traffic.traffic_hourly_totals),
     "traffic_totals": (streams.traffic_totals_stream, traffic.traffic_totals),
+    "word_count": (streams.word_count_stream, corpus.corpus_word_count),
 }
 
 
