@@ -40,6 +40,11 @@ def measured_bytes(df: DataFrame) -> int:
     return int(total or 0)
 
 
+def broadcast_if_small(df: DataFrame, max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:
+    """``df`` marked to be sent whole to every task of a join, if it measures at most ``max_bytes``."""
+    return F.broadcast(df) if measured_bytes(df) <= max_bytes else df
+
+
 def broadcast_lookup_join(
     facts: DataFrame,
     dim: DataFrame,

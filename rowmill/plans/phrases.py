@@ -7,9 +7,10 @@ Rows lie in ``SHELVES`` folders by a hash of the word and are sorted by word, so
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rowmill.operators.joins import broadcast_if_small
 from rowmill.plans.corpus import corpus_lines
 from rowmill.plans.patterns import words
 from rowmill.session import fresh_dir, materialize
@@ -17,6 +18,7 @@ from rowmill.session import fresh_dir, materialize
 SHELVES = 64
 STRETCH = 1 << 20
 LEAST_WORDS, MOST_WORDS = 2, 4
+PIECE = 4
 
 
 def _shelf(word: str):
@@ -44,27 +46,40 @@ def word_places(spark: SparkSession, index: str, wanted: DataFrame) -> DataFrame
     return rows.select("word", "file_path", F.inline(F.arrays_zip("offsets", "positions"))).toDF("word", "file_path", "offset", "pos")
 
 
+def _pieces(phrases: DataFrame) -> DataFrame:
+    """``phrase, n_pieces, nth, piece``: each phrase (``parts``) cut into pieces of up to ``PIECE`` words, with the number of words before each.
+
+    A longer phrase ends with a whole piece too, which may overlap the one before it.
+    """
+    size = F.size("parts")
+    last = F.greatest(size - PIECE, F.lit(0))
+    starts = F.array_distinct(F.transform(F.sequence(F.lit(0), size - 1, F.lit(PIECE)), lambda i: F.least(i, last)))
+    cut = phrases.where(size > 0).distinct().select("parts", F.size(starts).alias("n_pieces"), F.explode(starts).alias("nth"))
+    piece = F.array_join(F.slice("parts", F.col("nth") + 1, F.lit(PIECE)), " ")
+    return cut.select(F.array_join("parts", " ").alias("phrase"), "n_pieces", "nth", F.least(F.size("parts"), F.lit(PIECE)).alias("length"), piece.alias("piece"))
+
+
 def find_phrases(spark: SparkSession, index: str, phrases: DataFrame) -> DataFrame:
     """``phrase, file_path, offset, pos``: every place where the words of a phrase (``parts``) follow each other in a line.
 
-    Each phrase starts from the places of its rarest word; every other word must then stand at its own distance from there.
+    The places of all wanted words are put back in line order, and the runs of words that this gives are looked up among the
+    phrases. So the work grows with the places of the words and not with the number of phrases that share a word.
     """
-    phrases = materialize(phrases.select(F.array_join("parts", " ").alias("phrase"), "parts").distinct(), "phrases")
-    split = phrases.select("phrase", F.size("parts").alias("n_words"), F.posexplode("parts").alias("nth", "word"))
-    places = materialize(word_places(spark, index, split.select("word").distinct()), "word_places")
-    counts = materialize(places.groupBy("word").agg(F.count(F.lit(1)).alias("n")), "place_counts")
-    # A phrase with a word that stands nowhere has no place at all.
-    rarest = split.join(counts, "word").groupBy("phrase", "n_words").agg(F.count(F.lit(1)).alias("known"), F.min(F.struct("n", "nth", "word")).alias("rare"))
-    leads = materialize(rarest.where("known = n_words").select("phrase", "n_words", "rare.nth", "rare.word"), "rarest_words")
-    starts = leads.join(places, "word").select("phrase", "n_words", "file_path", "offset", (F.col("pos") - F.col("nth")).alias("start"), F.col("nth").alias("lead"))
-    others = (
-        starts.where("start > 0").join(split.select("phrase", "nth", "word"), "phrase").where("nth != lead")
-        .select("phrase", "n_words", "file_path", "offset", "start", "word", (F.col("start") + F.col("nth")).alias("pos"))
-    )
-    whole = others.join(places, ["word", "file_path", "offset", "pos"], "left_semi").groupBy("phrase", "n_words", "file_path", "offset", "start")
-    found = whole.agg(F.count(F.lit(1)).alias("n")).where("n = n_words - 1").drop("n")
-    single = starts.where("n_words = 1").select(*found.columns)
-    return found.union(single).select("phrase", "file_path", "offset", F.col("start").cast("int").alias("pos"))
+    phrases = materialize(phrases.select("parts"), "phrases")
+    pieces = materialize(_pieces(phrases), "phrase_pieces")
+    lengths = [r["length"] for r in pieces.select("length").distinct().collect()] or [1]  # at most PIECE
+    places = word_places(spark, index, phrases.select(F.explode("parts").alias("word")).distinct())
+    in_line = Window.partitionBy("file_path", "offset").orderBy("pos")
+    ahead = [F.struct("pos", "word"), *[F.lead(F.struct("pos", "word"), n).over(in_line) for n in range(1, max(lengths))]]
+    following = places.select("file_path", "offset", "pos", *[step.alias(f"_{n}") for n, step in enumerate(ahead)])
+    runs = [F.when(F.col(f"_{n - 1}.pos") == F.col("pos") + (n - 1), F.concat_ws(" ", *[f"_{i}.word" for i in range(n)])) for n in lengths]
+    found = following.select(F.explode(F.array(*runs)).alias("piece"), "file_path", "offset", "pos")
+    found = found.join(broadcast_if_small(pieces.select("piece").distinct()), "piece", "left_semi")
+    if pieces.where("n_pieces > 1").isEmpty():
+        return found.withColumnRenamed("piece", "phrase")
+    # A phrase of several pieces stands where all of them agree on its start.
+    starts = found.join(pieces, "piece").groupBy("phrase", "n_pieces", "file_path", "offset", (F.col("pos") - F.col("nth")).alias("pos"))
+    return starts.agg(F.count(F.lit(1)).alias("n")).where("n = n_pieces").select("phrase", "file_path", "offset", "pos")
 
 
 def short_line_phrases(lines: DataFrame) -> DataFrame:

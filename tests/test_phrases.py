@@ -46,3 +46,18 @@ def test_a_search_opens_only_the_shelves_of_its_words(spark, index):
     opened = phrases.word_places(spark, index, wanted).select(F.input_file_name().alias("f")).distinct().count()
     plan = phrases.word_places(spark, index, wanted)._jdf.queryExecution().toString()
     assert opened == 1 and "PartitionFilters: [isnotnull(shelf" in plan or "PartitionFilters: [shelf" in plan
+
+
+def test_long_phrases_are_found_by_pieces(spark, tmp_path):
+    text = "a b c d a b c d e a b c d a b c d f"
+    phrases.write_word_index(spark.createDataFrame([("t", 0, text)], "file_path string, offset long, line string"), f"{tmp_path}/index")
+    wanted = ["a b c d e", "a b c d a b c d", "b c d a b c d f", "a b c d a b c d g", "c d", text]
+    words = text.split()
+    places = [(p, "t", 0, i + 1) for p in wanted for i in range(len(words)) if words[i : i + len(p.split())] == p.split()]
+    assert find(spark, f"{tmp_path}/index", *wanted) == sorted(places)
+
+
+def test_phrases_that_share_a_word_do_not_multiply_its_places(spark, index):
+    wanted = spark.createDataFrame([(["to", "be"],), (["not", "to"],)], "parts array<string>")
+    plan = phrases.find_phrases(spark, index, wanted)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join LeftSemi" in plan and "Join Inner" not in plan
