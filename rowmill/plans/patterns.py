@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowmill.operators.joins import broadcast_if_small
 from rowmill.operators.traffic import parse_traffic
 from rowmill.plans.access import distinct_access
 from rowmill.plans.traffic import TRAFFIC_LINES_SQL, traffic_log
@@ -13,6 +17,7 @@ from rowmill.session import materialize
 LEAST_LINES = 10
 LEAST_PERCENT = 5
 RUN = 6
+SPOT_BITS = 23
 
 
 def words(line: Column | str) -> Column:
@@ -47,29 +52,68 @@ def access_templates(spark: SparkSession, table_dir: str) -> DataFrame:
     return line_templates(distinct_access(spark, table_dir))
 
 
-def character_runs(text: Column | str, length: int) -> Column:
-    """Every different run of ``length`` characters in ``text``."""
-    return F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{length}}}))"), F.lit(1)))
+def _spots(codes: np.ndarray) -> np.ndarray:
+    """A place among ``2 ** SPOT_BITS`` for each code of a run."""
+    return (codes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SPOT_BITS)
+
+
+def byte_runs(texts: pa.Array, lengths: list[int], known: np.ndarray | None = None) -> pa.Array:
+    """For every text the codes of its different runs of ``lengths`` bytes (7 at most). A code holds the bytes and their number.
+
+    With ``known``, one bit for each spot, only runs with a set bit are listed: all that were noted there, and a few others.
+    """
+    texts = pc.fill_null(texts, "").cast(pa.large_binary())
+    starts = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    raw = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[starts[0] : starts[-1]]
+    starts = starts - starts[0]
+    code, rows, codes = np.zeros(len(raw), np.uint64), [], []
+    for n in range(1, max(lengths, default=0) + 1):
+        code = code[: max(0, len(raw) - n + 1)] | (raw[n - 1 :].astype(np.uint64) << np.uint64(8 * (n - 1)))
+        if n in lengths:
+            tagged = code | np.uint64(n << 56)
+            if known is None:
+                at = np.arange(len(tagged))
+            else:
+                spots = _spots(tagged)
+                at = np.flatnonzero((known[spots >> np.uint64(3)] >> (spots & np.uint64(7)).astype(np.uint8)) & 1)
+            row = np.searchsorted(starts, at, side="right") - 1
+            inside = at + n <= starts[row + 1]
+            rows.append(row[inside])
+            codes.append(tagged[at[inside]])
+    row, code = (np.concatenate(x) if x else np.empty(0, t) for x, t in ((rows, np.int64), (codes, np.uint64)))
+    order = np.lexsort((code, row))
+    row, code = row[order], code[order]
+    new = np.r_[True, (row[1:] != row[:-1]) | (code[1:] != code[:-1])][: len(row)]
+    ends = np.cumsum(np.bincount(row[new], minlength=len(texts)))
+    return pa.ListArray.from_arrays(pa.array(np.r_[0, ends], pa.int32()), pa.array(code[new].view(np.int64)))
+
+
+def runs_in_lines(lines: DataFrame, parts: DataFrame, lengths: list[int]) -> DataFrame:
+    """``line, part``: the runs of every line that are among ``parts`` (``part``), and a few others. Tasks get one bit for each spot."""
+    spot = F.arrow_udf(lambda codes: pa.array(_spots(codes.to_numpy(zero_copy_only=False).view(np.uint64)).astype(np.int32)), "int")
+    taken = parts.select(spot("part").alias("spot")).distinct().toArrow()["spot"].to_numpy()  # at most 2 ** SPOT_BITS
+    bits = np.zeros(1 << SPOT_BITS, np.uint8)
+    bits[taken] = 1
+    known = lines.sparkSession.sparkContext.broadcast(np.packbits(bits, bitorder="little"))
+    runs = F.arrow_udf(lambda texts: byte_runs(texts, lengths, known.value), "array<long>")
+    return lines.select("line", F.explode(runs("line")).alias("part"))
 
 
 def literal_matches(lines: DataFrame, literals: DataFrame, run: int = RUN) -> DataFrame:
     """``literal, lines``: in how many of ``lines`` (``line``) each of ``literals`` (``literal``, distinct and not empty) stands.
 
-    Every literal is looked up by one of its runs of ``run`` characters, the one that the fewest lines have, or by all of it when
+    Every literal is looked up by one of its runs of ``run`` bytes (7 at most), the one that the fewest lines have, or by all of it when
     it is shorter. Lines that have this run are then searched for the whole literal. Lines and literals are never paired otherwise.
     """
-    length = F.least(F.char_length("literal"), F.lit(run))
-    sized = materialize(literals.withColumn("length", length), "literals")
+    sized = materialize(literals.withColumn("length", F.least(F.octet_length("literal"), F.lit(run))), "literals")
     lengths = [r["length"] for r in sized.select("length").distinct().collect()]  # at most ``run`` of them
-    none = F.array().cast("array<string>")
-    own = F.coalesce(*[F.when(F.col("length") == n, character_runs("literal", n)) for n in lengths], none)
-    runs_of = sized.select("literal", F.explode(own).alias("part"))
-    in_line = lines.select("line", F.explode(F.concat(none, *[character_runs("line", n) for n in lengths])).alias("part"))
-    wanted = materialize(runs_of.select("part").distinct(), "literal_runs")
-    spread = in_line.select("part").join(wanted, "part", "left_semi").groupBy("part").agg(F.count(F.lit(1)).alias("n"))
+    own = F.arrow_udf(lambda texts: byte_runs(texts, lengths), "array<long>")
+    runs_of = materialize(sized.select("literal", "length", F.explode(own("literal")).alias("part")).where(F.shiftright("part", 56) == F.col("length")), "literal_runs")
+    spread = runs_in_lines(lines, runs_of.select("part"), lengths).groupBy("part").agg(F.count(F.lit(1)).alias("n"))
     rarity = runs_of.join(spread, "part", "left").withColumn("n", F.coalesce("n", F.lit(0)))
     keys = materialize(rarity.groupBy("literal").agg(F.min(F.struct("n", "part"))["part"].alias("part")), "literal_keys")
-    hits = in_line.join(keys, "part").where(F.contains("line", "literal")).groupBy("literal").agg(F.count(F.lit(1)).alias("lines"))
+    near = runs_in_lines(lines, keys.select("part"), lengths).join(broadcast_if_small(keys), "part")
+    hits = near.where(F.contains("line", "literal")).groupBy("literal").agg(F.count(F.lit(1)).alias("lines"))
     return sized.join(hits, "literal", "left").select("literal", F.coalesce("lines", F.lit(0)).alias("lines"))
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
+
 from rowmill.plans import patterns
 
 
@@ -44,3 +46,14 @@ def test_search_never_pairs_all_lines_with_all_literals(spark):
     lines, literals = spark.createDataFrame([("x y",)], "line string"), spark.createDataFrame([("x",)], "literal string")
     plan = patterns.literal_matches(lines, literals)._jdf.queryExecution().toString()
     assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+def test_lines_list_only_runs_that_literals_have(spark):
+    literals, lines = ["shop.example.test", "日本語"], [f"{i} nothing to see in this line" for i in range(200)] + ["at shop.example.test", "本語 日本語"]
+    codes = lambda texts: patterns.byte_runs(pa.array(texts), [6])
+    parts = spark.createDataFrame([(c,) for c in codes(literals).flatten().unique().to_pylist()], "part long")
+    found = patterns.runs_in_lines(spark.createDataFrame([(t,) for t in lines], "line string"), parts, [6])
+    wanted = set(codes(literals).flatten().to_pylist())
+    expected = {(t, c) for t, own in zip(lines, codes(lines).to_pylist()) for c in own if c in wanted}
+    got = [tuple(r) for r in found.collect()]
+    assert expected <= set(got) and len(got) == len(set(got)) <= len(expected) + 20
