@@ -40,7 +40,8 @@ from rowmill.sources.tables import read_table
 
 PER_COLLECTION = 2
 RARITY_BITS = 20
-RARITY_SHARE = 8
+SLICE = 1024
+CHARACTERS_AT_ONCE = 1 << 18
 SKETCH_BITS = 2048
 BLOCK_ROWS = 1000
 NO_ID = -(2**63)
@@ -107,21 +108,30 @@ def differing_bits(a: bytes, b: bytes) -> int:
 
 
 def common_levels(docs: DataFrame, width: int) -> np.ndarray:
-    """How common shingles are, by the upper bits of their hashes, estimated from one document in ``RARITY_SHARE``."""
+    """How common shingles are in all of ``docs``, by the upper bits of their hashes.
+
+    Texts are hashed several at a time, so the few shingles that run from one text into the next count too.
+    """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(1 << RARITY_BITS, dtype=np.int64)
         for batch in batches:
-            for text in batch["text"]:
-                np.add.at(total, (shingle_set(text, width) >> np.uint64(64 - RARITY_BITS)).astype(np.int64), 1)
-        found = np.flatnonzero(total)
-        yield pd.DataFrame({"part": found, "n": total[found]})
-
-    some = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(RARITY_SHARE)) == 0).select("text")
-    counted = some.mapInPandas(count, "part long, n long").groupBy("part").agg(F.sum("n").alias("n")).toArrow()
-    levels = np.zeros(1 << RARITY_BITS, dtype=np.uint8)
-    levels[counted["part"].to_numpy()] = 4 * np.log2(counted["n"].to_numpy() + 1.0)
-    return levels
+            texts = batch["text"].fillna("")
+            for _, some in texts.groupby(texts.str.len().cumsum() // CHARACTERS_AT_ONCE):
+                raw = np.frombuffer("\n".join(some).encode(), np.uint8)
+                shingles = window_hashes(word_hashes(raw, fold_case=True), width)
+                np.add.at(total, (shingles >> np.uint64(64 - RARITY_BITS)).astype(np.int64), 1)
+        slices = total.reshape(-1, SLICE)
+        yield pd.DataFrame({"slice": np.arange(len(slices)), "counts": [s.tobytes() for s in slices]})
+
+    def add(parts: pd.DataFrame) -> pd.DataFrame:
+        total = sum(np.frombuffer(c, np.int64) for c in parts["counts"])
+        return pd.DataFrame({"slice": parts["slice"][:1], "counts": [total.tobytes()]})
+
+    layout = "slice long, counts binary"
+    counted = docs.select("text").mapInPandas(count, layout).groupBy("slice").applyInPandas(add, layout).toPandas()
+    counts = np.frombuffer(b"".join(counted.sort_values("slice")["counts"]), np.int64)
+    return (4 * np.log2(counts + 1.0)).astype(np.uint8)
 
 
 def signatures(docs: DataFrame, rule: Likeness) -> DataFrame:
