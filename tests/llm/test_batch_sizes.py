@@ -5,13 +5,14 @@ from __future__ import annotations
 import pyarrow as pa
 import pytest
 
+from rowmill.llm.near_duplicates import SHORT_SHINGLES, near_duplicate_groups
 from rowmill.llm.repeats import without_repeats
 from tests.llm.test_corpus_operators import documents
 
 SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-@pytest.mark.parametrize("operator", [without_repeats])
+@pytest.mark.parametrize("operator", [lambda docs: near_duplicate_groups(docs, SHORT_SHINGLES), without_repeats])
 def test_operators_take_long_texts_in_small_batches(spark, operator):
     spark.conf.unset(SETTING)
     operator(documents(spark, ["one two three", None]))
