@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from rowmill.llm import repeats
 from tests.llm.test_corpus_operators import documents, prose
@@ -51,6 +52,30 @@ def test_cuts_equal_plain_comparison(spark, texts, crowd):
     assert cuts(spark, texts, crowd=crowd) == plain_cuts(texts)
 
 
+def test_marks_of_a_common_passage_are_not_gathered_in_one_task(spark, monkeypatch):
+    largest = {}
+    store = repeats.materialize
+
+    def watched(df, label):
+        table = store(df, label)
+        files = table.groupBy(F.input_file_name()).count()
+        largest[label] = (files.agg(F.max("count")).first()[0], table.count())
+        return table
+
+    monkeypatch.setattr(repeats, "materialize", watched)
+    passage = prose(1, 150)
+    docs = documents(spark, [f"{prose(2 + i % 2, 5)} {passage} {prose(4 + i % 2, 5)}" for i in range(200)]).repartition(8)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert repeats.repeated_strings(docs, crowd=50).count() == 200
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    for label in ("shared_marks", "repeated_runs"):
+        most, rows = largest[label]
+        assert rows >= 200 and most <= rows / 4, (label, most, rows)
+
+
 def test_long_texts_are_worked_through_in_segments(texts, monkeypatch):
     raw = np.frombuffer("".join(t or "" for t in texts).encode(), np.uint8)
     whole = repeats.text_marks(raw)
